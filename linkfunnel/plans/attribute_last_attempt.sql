@@ -1,0 +1,4 @@
+-- needs: facts
+SELECT credential_id, user_id, institution_name, data_provider, event_id, created_at,
+       attempt_event_id, connected_at, source
+FROM attributed

@@ -1,0 +1,2 @@
+-- needs: facts
+SELECT credential_id, disconnected_at, CAST(drops AS BIGINT) AS drops FROM first_drop
