@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfunnel.plans import facts as fact_plans
+from linkfunnel.plans import reports
 from linkfunnel.session import output_dir
 from linkfunnel.sources.events import read_events
 
@@ -37,3 +38,104 @@ def first_disconnect_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attributed credential's earliest drop after its creation."""
     events = read_events(spark, data_dir)
     return fact_plans.first_disconnect_after(fact_plans.attribute_last_attempt(events), events.disconnected)
+
+
+# Reports over the fact table ------------------------------------------------
+
+
+def period_summary(spark: SparkSession, data_dir: str, label: str = "August 2024") -> DataFrame:
+    """Totals of connections, successes and users under a period label."""
+    return reports.period_summary(_facts(spark, data_dir), label)
+
+
+def user_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success rate per user."""
+    return reports.user_success(_facts(spark, data_dir))
+
+
+def institution_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, success and user share per institution."""
+    return reports.institution_reach(_facts(spark, data_dir))
+
+
+def cell_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success metrics per institution and provider cell."""
+    return reports.cell_metrics(_facts(spark, data_dir))
+
+
+def provider_scorecard(spark: SparkSession, data_dir: str, min_connections: int = 100) -> DataFrame:
+    """Ranked metrics of high-volume cells."""
+    return reports.provider_scorecard(_facts(spark, data_dir), min_connections)
+
+
+def institution_quartiles(spark: SparkSession, data_dir: str, min_connections: int = 100, tiles: int = 4) -> DataFrame:
+    """Pooled success and tile per institution."""
+    return reports.institution_quartiles(_facts(spark, data_dir), min_connections, tiles)
+
+
+def success_quartiles(spark: SparkSession, data_dir: str, min_connections: int = 100, tiles: int = 4) -> DataFrame:
+    """Mean success per tile of institutions."""
+    return reports.success_quartiles(_facts(spark, data_dir), min_connections, tiles)
+
+
+def quick_disconnect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of users with a success and with a quick drop."""
+    return reports.quick_disconnect_summary(_facts(spark, data_dir))
+
+
+def provider_fcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success per data provider."""
+    return reports.provider_fcs(_facts(spark, data_dir))
+
+
+def source_fcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success per client platform."""
+    return reports.source_fcs(_facts(spark, data_dir))
+
+
+def daily_fcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success per creation date."""
+    return reports.daily_fcs(_facts(spark, data_dir))
+
+
+def monthly_fcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period totals per calendar month of creation."""
+    return reports.monthly_fcs(_facts(spark, data_dir))
+
+
+def hours_to_disconnect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from creation to first drop, per provider."""
+    return reports.hours_to_disconnect_histogram(_facts(spark, data_dir))
+
+
+def provider_gap_by_institution(spark: SparkSession, data_dir: str, min_connections: int = 100) -> DataFrame:
+    """Best-to-worst provider spread per institution."""
+    return reports.provider_gap_by_institution(_facts(spark, data_dir), min_connections)
+
+
+def user_first_connection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first connection and its outcome."""
+    return reports.user_first_connection(_facts(spark, data_dir))
+
+
+def undecided_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successes not yet observed for a full day before the data ends."""
+    events = read_events(spark, data_dir)
+    return reports.undecided_connections(fact_plans.connection_facts(events), events)
+
+
+def users_without_connection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who attempted but never connected."""
+    events = read_events(spark, data_dir)
+    return reports.users_without_connection(fact_plans.connection_facts(events), events.selected)
+
+
+def time_to_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes from attributed attempt to creation, per provider."""
+    return reports.time_to_create(fact_plans.attribute_last_attempt(read_events(spark, data_dir)))
+
+
+def creation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts and converting users per source, provider and institution."""
+    events = read_events(spark, data_dir)
+    return reports.creation_funnel(events.selected, events.created)

@@ -1,0 +1,9 @@
+-- needs: facts
+SELECT institution_name, data_provider,
+       count(DISTINCT event_id) AS connections,
+       count(DISTINCT credential_id) AS credentials,
+       count(DISTINCT user_id) AS users,
+       CAST(sum(successful_connection) AS BIGINT) AS successful_connections,
+       sum(successful_connection)::DOUBLE / NULLIF(count(DISTINCT event_id), 0) AS first_connection_success
+FROM facts
+GROUP BY institution_name, data_provider

@@ -1,0 +1,6 @@
+-- needs: facts
+SELECT created_date, count(DISTINCT credential_id) AS connections,
+       CAST(sum(successful_connection) AS BIGINT) AS successful_connections,
+       sum(successful_connection)::DOUBLE / NULLIF(count(DISTINCT credential_id), 0) AS fcs,
+       count(*) FILTER (WHERE successful_connection = 0) AS quick_disconnects
+FROM facts GROUP BY created_date

@@ -1,0 +1,9 @@
+-- needs: facts
+WITH h AS (
+    SELECT data_provider, hrs_diff, count(*) AS connections
+    FROM facts WHERE hrs_diff IS NOT NULL GROUP BY data_provider, hrs_diff
+)
+SELECT data_provider, hrs_diff, connections,
+       connections::DOUBLE / sum(connections) OVER (PARTITION BY data_provider) AS share,
+       hrs_diff <= 24 AS quick
+FROM h

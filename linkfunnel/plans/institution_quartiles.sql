@@ -1,0 +1,2 @@
+-- needs: quartiles
+SELECT institution_name, cells, pct_fcs, quartile FROM q_tiles

@@ -1,0 +1,10 @@
+-- needs: facts
+WITH i AS (
+    SELECT institution_name, count(DISTINCT user_id) AS users,
+           sum(successful_connection) AS s, count(DISTINCT credential_id) AS c
+    FROM facts GROUP BY institution_name
+)
+SELECT institution_name, users, s::DOUBLE / NULLIF(c, 0) AS fcs,
+       users::DOUBLE / NULLIF(sum(users) OVER (), 0) AS pct_users,
+       CAST(row_number() OVER (ORDER BY users DESC, institution_name ASC NULLS LAST) AS INTEGER) AS rk_user_desc
+FROM i

@@ -1,0 +1,6 @@
+-- needs: facts
+SELECT strftime(created_at, '%Y-%m') AS month, count(DISTINCT credential_id) AS connections,
+       CAST(sum(successful_connection) AS BIGINT) AS successful_connections,
+       count(DISTINCT user_id) AS users,
+       count(DISTINCT CASE WHEN successful_connection = 1 THEN user_id END) AS successful_connection_users
+FROM facts GROUP BY 1

@@ -1,0 +1,6 @@
+-- needs: facts
+SELECT data_provider, count(DISTINCT credential_id) AS connections,
+       CAST(sum(successful_connection) AS BIGINT) AS successful_connections,
+       sum(successful_connection)::DOUBLE / NULLIF(count(DISTINCT credential_id), 0) AS fcs,
+       count(DISTINCT user_id) AS users, count(DISTINCT institution_name) AS institutions
+FROM facts GROUP BY data_provider

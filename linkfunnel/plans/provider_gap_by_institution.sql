@@ -1,0 +1,14 @@
+-- needs: scorecard
+WITH ranked AS (
+    SELECT institution_name, data_provider, first_connection_success AS r,
+           row_number() OVER (PARTITION BY institution_name ORDER BY first_connection_success DESC, data_provider ASC NULLS LAST) AS b,
+           row_number() OVER (PARTITION BY institution_name ORDER BY first_connection_success ASC, data_provider ASC NULLS LAST) AS w,
+           count(*) OVER (PARTITION BY institution_name) AS cells
+    FROM scorecard
+)
+SELECT institution_name, max(cells) AS cells,
+       max(r) FILTER (WHERE b = 1) AS best_fcs, max(r) FILTER (WHERE w = 1) AS worst_fcs,
+       max(r) FILTER (WHERE b = 1) - max(r) FILTER (WHERE w = 1) AS gap,
+       max(data_provider) FILTER (WHERE b = 1) AS best_provider,
+       max(data_provider) FILTER (WHERE w = 1) AS worst_provider
+FROM ranked WHERE cells >= 2 GROUP BY institution_name

@@ -1,0 +1,2 @@
+-- needs: scorecard
+SELECT * FROM scorecard

@@ -1,0 +1,17 @@
+-- Institutions pooled over cells with at least 100 creation events, cut in four tiles.
+-- needs: facts
+q_cells AS (
+    SELECT institution_name, data_provider, count(DISTINCT event_id) AS connections,
+           sum(successful_connection) AS successes
+    FROM facts GROUP BY institution_name, data_provider
+    HAVING count(DISTINCT event_id) >= 100
+),
+q_inst AS (
+    SELECT institution_name, count(*) AS cells, sum(successes)::DOUBLE / NULLIF(sum(connections), 0) AS pct_fcs
+    FROM q_cells GROUP BY institution_name
+),
+q_tiles AS (
+    SELECT institution_name, cells, pct_fcs,
+           CAST(ntile(4) OVER (ORDER BY pct_fcs ASC, institution_name ASC NULLS LAST) AS INTEGER) AS quartile
+    FROM q_inst
+)

@@ -1,0 +1,11 @@
+-- needs: facts
+WITH u AS (
+    SELECT count(DISTINCT user_id) AS users,
+           count(DISTINCT CASE WHEN successful_connection = 1 THEN user_id END) AS users_success,
+           count(DISTINCT CASE WHEN successful_connection = 0 THEN user_id END) AS users_quick_disconnect
+    FROM facts
+)
+SELECT users, users_success, users_quick_disconnect,
+       users_quick_disconnect::DOUBLE / NULLIF(users, 0) AS pct_quick_disconnect,
+       users_success::DOUBLE / NULLIF(users, 0) AS pct_success
+FROM u

@@ -1,0 +1,3 @@
+-- needs: quartiles
+SELECT quartile, avg(pct_fcs) AS avg_fcs, count(DISTINCT institution_name) AS institutions
+FROM q_tiles GROUP BY quartile

@@ -1,0 +1,3 @@
+-- needs: facts
+SELECT data_provider, CAST(date_sub('minute', connected_at, created_at) AS BIGINT) AS minutes, count(*) AS credentials
+FROM attributed GROUP BY 1, 2

@@ -1,0 +1,10 @@
+-- needs: facts
+WITH e AS (
+    SELECT max(t) AS end_time FROM (
+        SELECT event_time AS t FROM selected UNION ALL SELECT event_time FROM created
+        UNION ALL SELECT event_time FROM disconnected)
+)
+SELECT f.credential_id, f.user_id, f.institution_name, f.data_provider, f.created_at,
+       CAST(date_sub('hour', f.created_at, e.end_time) AS BIGINT) AS hours_observed
+FROM facts f, e
+WHERE f.disconnected_at IS NULL AND f.created_at > e.end_time - INTERVAL 25 HOUR

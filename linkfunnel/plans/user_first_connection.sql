@@ -1,0 +1,8 @@
+-- needs: facts
+WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at ASC, credential_id ASC NULLS LAST) AS rk,
+           count(*) OVER (PARTITION BY user_id) AS n
+    FROM facts WHERE user_id IS NOT NULL
+)
+SELECT user_id, credential_id, created_at, institution_name, data_provider, source, successful_connection, n AS connections
+FROM r WHERE rk = 1

@@ -1,0 +1,7 @@
+-- needs: facts
+SELECT user_id,
+       CAST(sum(successful_connection) AS BIGINT) AS successful_connections,
+       count(DISTINCT credential_id) AS connections,
+       sum(successful_connection)::DOUBLE / NULLIF(count(DISTINCT credential_id), 0) AS fcs
+FROM facts
+GROUP BY user_id

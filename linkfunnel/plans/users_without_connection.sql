@@ -1,0 +1,6 @@
+-- needs: facts
+SELECT s.user_id, count(*) AS attempts, count(DISTINCT s.institution_name) AS institutions,
+       min(s.event_time) AS first_attempt_at, max(s.event_time) AS last_attempt_at
+FROM selected s
+WHERE s.user_id IS NOT NULL AND s.user_id NOT IN (SELECT user_id FROM facts WHERE user_id IS NOT NULL)
+GROUP BY s.user_id
