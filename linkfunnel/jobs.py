@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linkfunnel.plans import activity, audits, credentials, export, reports, retries
 from linkfunnel.plans import facts as fact_plans
-from linkfunnel.plans import reports
 from linkfunnel.session import output_dir
-from linkfunnel.sources.events import read_events
+from linkfunnel.sources.events import EVENT_COLUMNS, TABLE_FILES, read_events, read_with_position, table_path
+from linkfunnel.sources.export import read_export_lines
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +141,217 @@ def creation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts and converting users per source, provider and institution."""
     events = read_events(spark, data_dir)
     return reports.creation_funnel(events.selected, events.created)
+
+
+# Retries -------------------------------------------------------------------
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quick drop: retry, delay bucket and reconnection."""
+    events = read_events(spark, data_dir)
+    return retries.retry_outcomes(fact_plans.connection_facts(events), events.selected, events.created)
+
+
+def retry_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per retry-delay bucket."""
+    return retries.retry_delay_distribution(retry_outcomes(spark, data_dir))
+
+
+def retry_institution_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether retries return to the same cell or institution."""
+    events = read_events(spark, data_dir)
+    outcomes = retries.retry_outcomes(fact_plans.connection_facts(events), events.selected, events.created)
+    return retries.retry_institution_switch(outcomes, events.selected)
+
+
+def retry_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hops from each failed connection to the user's next success."""
+    return retries.retry_chain_resolution(_facts(spark, data_dir))
+
+
+# Audits --------------------------------------------------------------------
+
+
+def load_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three tables, store one typed table per event type and report unparsed times.
+
+    Returns all stored rows with ``table_name``, ``event_time`` and ``time_ok``.
+    """
+    root = output_dir(spark, "load_event_tables", data_dir)
+    loaded = audits.loaded_events(read_events(spark, data_dir))
+    tables = os.path.join(root, "events")
+    loaded.write.mode("overwrite").partitionBy("table_name").parquet(tables)
+    stored = spark.read.parquet(tables)
+    report = stored.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(~F.col("time_ok"), F.lit(1))).alias("unparsed_times")
+    )
+    report.write.mode("overwrite").parquet(os.path.join(root, "parse_report"))
+    return stored.select("table_name", *EVENT_COLUMNS, "event_time", "time_ok")
+
+
+def null_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids and NULL-typed ids per table."""
+    return audits.null_type_audit(read_events(spark, data_dir))
+
+
+def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of creations and drops lacking their preceding event."""
+    return audits.orphan_audit(read_events(spark, data_dir))
+
+
+def orphan_creation_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed creation rows with no earlier typed attempt."""
+    return audits.orphan_creation_events(read_events(spark, data_dir))
+
+
+def orphan_disconnect_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed drop rows with no earlier typed creation."""
+    return audits.orphan_disconnect_events(read_events(spark, data_dir))
+
+
+def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated event ids per table."""
+    return audits.duplicate_event_ids(read_events(spark, data_dir))
+
+
+def bad_timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable timestamp texts per table."""
+    return audits.bad_timestamp_audit(read_events(spark, data_dir))
+
+
+def event_type_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign or variant type values per table."""
+    return audits.event_type_mismatch_audit(read_events(spark, data_dir))
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and blank counts per table and column."""
+    return audits.column_null_profile(read_events(spark, data_dir))
+
+
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each table without exact repeated rows, one table per event type."""
+    root = output_dir(spark, "dedupe_events", data_dir)
+    path = os.path.join(root, "events")
+    audits.dedupe_events(read_events(spark, data_dir)).write.mode("overwrite").partitionBy("table_name").parquet(path)
+    return spark.read.parquet(path).select("table_name", *EVENT_COLUMNS)
+
+
+def user_event_lookup(spark: SparkSession, data_dir: str, user_ids: list[str] | None = None) -> DataFrame:
+    """Attempt rows of the listed users; by default the three busiest users."""
+    events = read_events(spark, data_dir)
+    users = user_ids if user_ids is not None else audits.busiest_users(events.selected)
+    return audits.user_event_lookup(events.selected, users)
+
+
+def user_event_timeline(spark: SparkSession, data_dir: str, user_ids: list[str] | None = None) -> DataFrame:
+    """Time-ordered events of the listed users; by default the three busiest users."""
+    events = read_events(spark, data_dir)
+    users = user_ids if user_ids is not None else audits.busiest_users(events.selected)
+    return audits.user_event_timeline(events, users)
+
+
+# Credentials ---------------------------------------------------------------
+
+
+def repeated_creations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials created more than once."""
+    return credentials.repeated_creations(read_events(spark, data_dir).created)
+
+
+def repeated_disconnects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials dropped more than once."""
+    return credentials.repeated_disconnects(read_events(spark, data_dir).disconnected)
+
+
+def credential_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per credential."""
+    return credentials.credential_lifecycle(read_events(spark, data_dir))
+
+
+def credential_reauth_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts naming an existing credential."""
+    events = read_events(spark, data_dir)
+    return credentials.credential_reauth_attempts(events.selected, events.created)
+
+
+def attempts_before_creation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts preceding every creation row."""
+    events = read_events(spark, data_dir)
+    return credentials.attempts_before_creation(events.selected, events.created)
+
+
+# Activity ------------------------------------------------------------------
+
+
+def hourly_attempt_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, ids and users per table and hour."""
+    return activity.hourly_attempt_volume(read_events(spark, data_dir))
+
+
+def funnel_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily attempts, creations and drops."""
+    return activity.funnel_by_day(read_events(spark, data_dir))
+
+
+def events_outside_period(spark: SparkSession, data_dir: str, month: str = "2024-08") -> DataFrame:
+    """Events dated outside the reporting month."""
+    return activity.events_outside_period(read_events(spark, data_dir), month)
+
+
+def provider_mix_per_institution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider shares of each institution's attempts."""
+    return activity.provider_mix_per_institution(read_events(spark, data_dir).selected)
+
+
+def institution_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Institution spellings that fold to the same name."""
+    return activity.institution_name_variants(read_events(spark, data_dir))
+
+
+def attempt_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Attempt sessions split at idle gaps of more than ``gap_minutes``."""
+    events = read_events(spark, data_dir)
+    return activity.attempt_sessions(events.selected, events.created, gap_minutes)
+
+
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rows arrive relative to event time, per table."""
+    positioned = {name: read_with_position(spark, table_path(data_dir, name)) for name in TABLE_FILES}
+    return activity.lateness_profile(positioned)
+
+
+# Export repair -------------------------------------------------------------
+
+
+def _classified_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.classify_lines(read_export_lines(spark, os.path.join(data_dir, "export_lines.parquet")))
+
+
+def repair_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the export lines: write CSV per event type, rejects and the file summary.
+
+    Returns the repaired rows as read back from the written CSV.
+    """
+    paths = export.repair_paths(output_dir(spark, "repair_export", data_dir))
+    classified = _classified_export(spark, data_dir)
+    export.write_repaired(export.repaired_records(classified), paths["repaired"])
+    export.rejected_records(classified).write.mode("overwrite").options(**export.CSV_OPTIONS).csv(paths["rejects"])
+    export.file_summary(classified).write.mode("overwrite").options(**export.CSV_OPTIONS).csv(paths["summary"])
+    return export.read_repaired(spark, paths["repaired"])
+
+
+def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over-long export records, stored apart from the repaired files."""
+    paths = export.repair_paths(output_dir(spark, "repair_export", data_dir))
+    rejects = export.rejected_records(_classified_export(spark, data_dir))
+    rejects.write.mode("overwrite").parquet(paths["rejects"] + "_table")
+    return spark.read.parquet(paths["rejects"] + "_table")
+
+
+def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file validation counts of the repair, stored next to the repaired files."""
+    paths = export.repair_paths(output_dir(spark, "repair_export", data_dir))
+    summary = export.file_summary(_classified_export(spark, data_dir))
+    summary.write.mode("overwrite").parquet(paths["summary"] + "_table")
+    return spark.read.parquet(paths["summary"] + "_table")

@@ -39,9 +39,11 @@ def statement(name: str) -> str:
     body = _NEEDS.sub("", body).strip()
     if not parts:
         return body
-    head = "WITH " + ",\n".join(parts)
-    if re.match(r"(?is)^with\s", body):
-        return head + ",\n" + re.sub(r"(?is)^with\s", "", body, count=1)
+    recursive = re.match(r"(?is)^with\s+recursive\s", body)
+    head = ("WITH RECURSIVE " if recursive else "WITH ") + ",\n".join(parts)
+    own = re.match(r"(?is)^with(\s+recursive)?\s", body)
+    if own:
+        return head + ",\n" + body[own.end():]
     return head + "\n" + body
 
 

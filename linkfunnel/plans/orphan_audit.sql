@@ -1,0 +1,7 @@
+-- needs: orphans
+SELECT 'created' AS "type", count(DISTINCT event_id) AS events,
+       count(DISTINCT CASE WHEN matched IS NULL THEN event_id END) AS disregard_events
+FROM o_created GROUP BY 1
+UNION ALL
+SELECT 'disconnected', count(DISTINCT event_id), count(DISTINCT CASE WHEN matched IS NULL THEN event_id END)
+FROM o_dropped GROUP BY 1

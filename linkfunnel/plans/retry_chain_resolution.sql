@@ -1,0 +1,27 @@
+-- needs: facts
+WITH RECURSIVE lf AS (
+    SELECT * FROM facts WHERE user_id IS NOT NULL AND credential_id IS NOT NULL
+),
+cand AS (
+    SELECT f.credential_id, n.credential_id AS next_id, n.successful_connection AS next_ok,
+           row_number() OVER (PARTITION BY f.credential_id ORDER BY n.created_at, n.credential_id) AS rk
+    FROM lf f JOIN lf n ON f.user_id = n.user_id AND n.created_at > f.disconnected_at
+    WHERE f.successful_connection = 0
+),
+nx AS (SELECT credential_id, next_id, next_ok FROM cand WHERE rk = 1),
+walk(start_id, cur_id, cur_ok, hops) AS (
+    SELECT credential_id, credential_id, 0, 0 FROM lf WHERE successful_connection = 0
+    UNION ALL
+    SELECT w.start_id, x.next_id, x.next_ok, w.hops + 1
+    FROM walk w JOIN nx x ON x.credential_id = w.cur_id
+    WHERE w.cur_ok = 0
+),
+last_step AS (
+    SELECT start_id, cur_id, cur_ok, hops,
+           row_number() OVER (PARTITION BY start_id ORDER BY hops DESC) AS rk
+    FROM walk
+)
+SELECT l.start_id AS credential_id, f.user_id, CAST(l.hops AS INTEGER) AS hops, l.cur_id AS end_credential_id,
+       CAST(CASE WHEN l.cur_ok = 1 THEN 1 ELSE 0 END AS INTEGER) AS resolved
+FROM last_step l JOIN lf f ON f.credential_id = l.start_id
+WHERE l.rk = 1

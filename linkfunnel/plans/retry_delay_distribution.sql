@@ -1,0 +1,5 @@
+-- needs: retries
+SELECT hrs_btwn_qd_retry, count(*) AS failures, CAST(sum(retry_after_qd) AS BIGINT) AS retried,
+       CAST(sum(connection_after_retry) AS BIGINT) AS reconnected,
+       count(*)::DOUBLE / sum(count(*)) OVER () AS share
+FROM outcomes GROUP BY hrs_btwn_qd_retry

@@ -1,0 +1,8 @@
+-- needs: retries
+SELECT o.user_id, o.created_at, o.source, o.institution_name, o.data_provider, o.credential_id, o.disconnected_at, o.retry_at,
+       CAST(max(CASE WHEN s.institution_name = o.institution_name AND s.data_provider = o.data_provider THEN 1 ELSE 0 END) AS INTEGER) AS same_cell,
+       CAST(max(CASE WHEN s.institution_name = o.institution_name THEN 1 ELSE 0 END) AS INTEGER) AS same_institution,
+       count(*) AS retry_attempts
+FROM outcomes o JOIN selected s ON s.user_id = o.user_id AND s.event_time = o.retry_at
+WHERE o.retry_after_qd = 1
+GROUP BY ALL

@@ -1,0 +1,2 @@
+-- needs: retries
+SELECT * FROM outcomes

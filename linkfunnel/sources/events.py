@@ -91,3 +91,16 @@ def stacked(events: EventTables) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def read_with_position(spark: SparkSession, path: str) -> DataFrame:
+    """Read one event table with each row's stored position.
+
+    ``file_path`` and ``row_index`` come from the Parquet reader's hidden
+    metadata, so stored order survives any later shuffle.
+    """
+    return with_event_time(
+        spark.read.schema(EVENT_SCHEMA)
+        .parquet(path)
+        .select(*EVENT_COLUMNS, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
+    )
