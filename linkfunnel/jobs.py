@@ -13,8 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfunnel.plans import activity, audits, credentials, export, reports, retries
+from linkfunnel.plans import activity, approx, audits, credentials, export, reports, retries
 from linkfunnel.plans import facts as fact_plans
+from linkfunnel.plans import suite
 from linkfunnel.session import output_dir
 from linkfunnel.sources.events import EVENT_COLUMNS, TABLE_FILES, read_events, read_with_position, table_path
 from linkfunnel.sources.export import read_export_lines
@@ -355,3 +356,36 @@ def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = export.file_summary(_classified_export(spark, data_dir))
     summary.write.mode("overwrite").parquet(paths["summary"] + "_table")
     return spark.read.parquet(paths["summary"] + "_table")
+
+
+# Approximate reports and streaks -----------------------------------------
+
+
+def approx_cell_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched distinct users and credentials per cell."""
+    return approx.approx_cell_users(_facts(spark, data_dir))
+
+
+def approx_hours_to_disconnect_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of hours to first drop per provider."""
+    return approx.approx_hours_to_disconnect_quantiles(_facts(spark, data_dir))
+
+
+def approx_period_summary(spark: SparkSession, data_dir: str, label: str = "August 2024") -> DataFrame:
+    """Period summary with sketched distinct counts."""
+    return approx.approx_period_summary(_facts(spark, data_dir), label)
+
+
+def approx_top_institutions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The institutions with the most attempts."""
+    return approx.approx_top_institutions(read_events(spark, data_dir).selected, k)
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of failed connections per user."""
+    return reports.failure_streaks(_facts(spark, data_dir))
+
+
+def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the events once, build the facts once and write every report to its own table."""
+    return suite.run_suite(spark, read_events(spark, data_dir), os.path.join(output_dir(spark, "report_suite", data_dir)))

@@ -1,0 +1,14 @@
+-- needs: facts
+WITH o AS (
+    SELECT user_id, successful_connection AS ok,
+           row_number() OVER (PARTITION BY user_id ORDER BY created_at, credential_id NULLS LAST) AS pos
+    FROM facts WHERE user_id IS NOT NULL
+),
+g AS (
+    SELECT *, sum(ok) OVER (PARTITION BY user_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp FROM o
+),
+r AS (SELECT user_id, grp, count(*) AS run FROM g WHERE ok = 0 GROUP BY ALL)
+SELECT u.user_id, count(*) AS connections, count(*) FILTER (WHERE ok = 0) AS failures,
+       coalesce((SELECT max(run) FROM r WHERE r.user_id = u.user_id), 0) AS longest_streak,
+       arg_max(ok, pos) = 0 AS ends_in_failure
+FROM g u GROUP BY u.user_id

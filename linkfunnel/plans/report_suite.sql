@@ -1,0 +1,23 @@
+-- needs: retries scorecard quartiles orphans
+WITH u AS (SELECT user_id FROM facts GROUP BY user_id),
+f AS (SELECT DISTINCT source, data_provider, institution_name FROM selected_events),
+i AS (SELECT DISTINCT institution_name FROM facts),
+nt AS (
+    SELECT 'connect' AS t FROM selected_events GROUP BY 1
+    UNION ALL SELECT 'created' FROM created_events GROUP BY 1
+    UNION ALL SELECT 'disconnected' FROM disconnected_events GROUP BY 1
+),
+oa AS (
+    SELECT 'created' AS t FROM o_created GROUP BY 1 UNION ALL SELECT 'disconnected' FROM o_dropped GROUP BY 1
+)
+SELECT 'connection_facts' AS report, (SELECT count(*) FROM facts) AS rows
+UNION ALL SELECT 'period_summary', (SELECT count(*) FROM (SELECT 1 FROM facts GROUP BY 1))
+UNION ALL SELECT 'user_success', (SELECT count(*) FROM u)
+UNION ALL SELECT 'institution_reach', (SELECT count(*) FROM i)
+UNION ALL SELECT 'provider_scorecard', (SELECT count(*) FROM scorecard)
+UNION ALL SELECT 'success_quartiles', (SELECT count(DISTINCT quartile) FROM q_tiles)
+UNION ALL SELECT 'quick_disconnect_summary', 1
+UNION ALL SELECT 'retry_outcomes', (SELECT count(*) FROM outcomes)
+UNION ALL SELECT 'creation_funnel', (SELECT count(*) FROM f)
+UNION ALL SELECT 'null_type_audit', (SELECT count(*) FROM nt)
+UNION ALL SELECT 'orphan_audit', (SELECT count(*) FROM oa)

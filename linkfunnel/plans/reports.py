@@ -346,3 +346,77 @@ def creation_funnel(selected: DataFrame, created: DataFrame) -> DataFrame:
         .select(*[attempts[c] for c in group], "selected", F.coalesce(F.col("created"), F.lit(0)).alias("created"))
         .orderBy(F.col("selected").desc())
     )
+
+
+def failure_streaks(facts: DataFrame) -> DataFrame:
+    """Per user: connections, failures and the longest run of consecutive failures.
+
+    Facts are ordered by creation time, then credential id (NULL last). The
+    run lengths are computed in two levels so a busy user is never sorted in
+    one task: first inside each (user, creation minute) chunk, then across a
+    user's chunk summaries, whose number is bounded by the minutes in the
+    data.
+    """
+    rows = facts.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.col("created_at").alias("chunk"), "credential_id", (F.col("successful_connection") == 0).alias("fail")
+    )
+    in_chunk = (
+        Window.partitionBy("user_id", "chunk")
+        .orderBy(F.col("credential_id").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # Successes seen so far: failures sharing this number form one run.
+    runs = rows.withColumn("succ_before", F.sum(F.when(F.col("fail"), 0).otherwise(1)).over(in_chunk))
+    run_len = (
+        runs.where(F.col("fail"))
+        .groupBy("user_id", "chunk", "succ_before")
+        .agg(F.count(F.lit(1)).alias("run"))
+    )
+    chunk_runs = run_len.groupBy("user_id", "chunk").agg(F.max("run").alias("max_run"))
+    totals = runs.groupBy("user_id", "chunk").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(~F.col("fail"), F.lit(1))).alias("succ"),
+        F.count(F.when(F.col("fail") & (F.col("succ_before") == 0), F.lit(1))).alias("prefix"),
+        F.max("succ_before").alias("succ_total"),
+    )
+    suffix = (
+        runs.join(totals.select("user_id", "chunk", "succ_total"), ["user_id", "chunk"])
+        .where(F.col("fail") & (F.col("succ_before") == F.col("succ_total")) & (F.col("succ_total") > 0))
+        .groupBy("user_id", "chunk")
+        .agg(F.count(F.lit(1)).alias("suffix"))
+    )
+    chunks = (
+        totals.join(chunk_runs, ["user_id", "chunk"], "left")
+        .join(suffix, ["user_id", "chunk"], "left")
+        .select(
+            "user_id",
+            "chunk",
+            "n",
+            "succ",
+            F.coalesce(F.col("max_run"), F.lit(0)).alias("max_run"),
+            "prefix",
+            # Trailing failures; a chunk without successes is all trailing.
+            F.when(F.col("succ") == 0, F.col("n")).otherwise(F.coalesce(F.col("suffix"), F.lit(0))).alias("suffix"),
+        )
+    )
+    before = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    through = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = chunks.withColumn("n_through", F.sum("n").over(through))
+    last_success_chunk = F.last(
+        F.when(F.col("succ") > 0, F.struct(F.col("n_through").alias("n_through"), F.col("suffix").alias("suffix"))),
+        ignorenulls=True,
+    ).over(before)
+    carried = marked.withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0))).withColumn(
+        "last_ok", last_success_chunk
+    )
+    carry_in = F.when(
+        F.col("last_ok").isNull(), F.col("n_before")
+    ).otherwise(F.col("last_ok.suffix") + F.col("n_before") - F.col("last_ok.n_through"))
+    best_here = F.greatest(F.col("max_run"), carry_in + F.col("prefix"))
+    per_chunk = carried.select("user_id", "chunk", "n", "succ", "suffix", best_here.alias("best"))
+    return per_chunk.groupBy("user_id").agg(
+        F.sum("n").cast("long").alias("connections"),
+        F.sum(F.col("n") - F.col("succ")).cast("long").alias("failures"),
+        F.max("best").cast("long").alias("longest_streak"),
+        (F.max_by("suffix", "chunk") > 0).alias("ends_in_failure"),
+    )
