@@ -7,7 +7,7 @@ stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Shape of a readable stamp: month/day/two-digit year hour:two-digit minutes.
@@ -19,17 +19,29 @@ def parse_event_time(text: Column) -> Column:
 
     The two-digit year means 20yy, hours run 0-23, minutes 00-59 and the day
     must exist in its month. Padding, seconds, four-digit years, AM/PM and
-    other forms give NULL rather than an error.
+    other forms give NULL rather than an error. Fields are cut out with
+    plain substring searches (no regular expression beyond the one shape
+    test), so the expression stays cheap wherever the optimizer copies it.
     """
-    parts = F.split(text, "[/ :]")
-    month, day, year, hour, minute = (F.get(parts, i).cast("int") for i in range(5))
-    year = year + F.lit(2000)
+    date_part = F.substring_index(text, " ", 1)
+    time_part = F.substring_index(text, " ", -1)
+    month = F.substring_index(date_part, "/", 1).cast("int")
+    day = F.substring_index(F.substring_index(date_part, "/", 2), "/", -1).cast("int")
+    year = F.substring_index(date_part, "/", -1).cast("int") + F.lit(2000)
+    hour = F.substring_index(time_part, ":", 1).cast("int")
+    minute = F.substring_index(time_part, ":", -1).cast("int")
     in_range = month.between(1, 12) & (day >= 1) & (hour <= 23) & (minute <= 59)
     day_exists = day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
     stamp = F.make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    # The casts only run once the shape test has passed.
     return F.when(text.rlike(STAMP_PATTERN), F.when(in_range, F.when(day_exists, stamp)))
 
 
+def with_parsed_time(df: DataFrame, text_col: str = "timestamp", out: str = "event_time") -> DataFrame:
+    """Add the parsed time of ``text_col`` as ``out``."""
+    return df.withColumn(out, parse_event_time(F.col(text_col)))
+
+
 def minute_number(ts: Column) -> Column:
     """Minutes since 1970-01-01 of a ``timestamp_ntz``, as a long."""
     return (

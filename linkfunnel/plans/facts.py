@@ -59,8 +59,12 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 
 def attempt_candidates(selected: DataFrame) -> DataFrame:
-    """One attempt per (attempt key, minute): the smallest event_id, NULL last."""
-    best = F.min(F.struct(*nulls_last("event_id", "attempt_event_id"), F.col("source"))).alias("best")
+    """One attempt per (attempt key, minute): the smallest event_id, NULL last.
+
+    Copies of one attempt that differ only in ``source`` resolve to the
+    smallest non-NULL source.
+    """
+    best = F.min(F.struct(*nulls_last("event_id", "attempt_event_id"), *nulls_last("source", "source"))).alias("best")
     return (
         _keyed(selected)
         .groupBy(*ATTEMPT_KEY, "event_time")
@@ -172,6 +176,33 @@ def facts_from(attributed: DataFrame, first_drops: DataFrame, quick_hours: int =
 
 
 def connection_facts(events: EventTables, quick_hours: int = 24) -> DataFrame:
-    """The connection fact table: one row per credential, at most one with a NULL id."""
+    """The connection fact table: one row per credential, at most one with a NULL id.
+
+    The first drop is found by one left join of the attributed credentials
+    to the per-minute drops and a regrouping on the credential. The
+    attribution output is already partitioned by credential_id, so neither
+    the join's attributed side nor the regrouping shuffles again, and the
+    attribution is computed once.
+    """
     attributed = attribute_last_attempt(events)
-    return facts_from(attributed, first_disconnect_after(attributed, events.disconnected), quick_hours)
+    drops = drop_minutes(events.disconnected).select(
+        F.col("credential_id").alias("drop_credential_id"), F.col("event_time").alias("drop_time")
+    )
+    cond = (F.col("credential_id") == F.col("drop_credential_id")) & (F.col("drop_time") > F.col("created_at"))
+    first = attributed.join(drops, cond, "left").groupBy(*ATTRIBUTED_COLUMNS).agg(
+        F.min("drop_time").alias("disconnected_at")
+    )
+    hours = whole_hours(F.col("created_at"), F.col("disconnected_at"))
+    return first.select(
+        "user_id",
+        "created_at",
+        F.col("created_at").cast("date").alias("created_date"),
+        "source",
+        "institution_name",
+        "data_provider",
+        "event_id",
+        "credential_id",
+        "disconnected_at",
+        hours.alias("hrs_diff"),
+        success_flag(F.col("disconnected_at"), hours, quick_hours).alias("successful_connection"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkfunnel.functions.time import parse_event_time
+from linkfunnel.functions.time import with_parsed_time
 
 # The exported column names, in export order.
 EVENT_COLUMNS = [
@@ -62,7 +62,7 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
 
 def with_event_time(df: DataFrame) -> DataFrame:
     """Add the parsed ``event_time``; rows with unreadable stamps are kept."""
-    return df.withColumn("event_time", parse_event_time(F.col("timestamp")))
+    return with_parsed_time(df)
 
 
 def table_path(data_dir: str, short_name: str) -> str:
@@ -99,8 +99,8 @@ def read_with_position(spark: SparkSession, path: str) -> DataFrame:
     ``file_path`` and ``row_index`` come from the Parquet reader's hidden
     metadata, so stored order survives any later shuffle.
     """
-    return with_event_time(
-        spark.read.schema(EVENT_SCHEMA)
-        .parquet(path)
-        .select(*EVENT_COLUMNS, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
+    scan = spark.read.schema(EVENT_SCHEMA).parquet(path)
+    positioned = scan.select(
+        *EVENT_COLUMNS, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index")
     )
+    return with_event_time(positioned)
