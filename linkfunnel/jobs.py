@@ -19,6 +19,8 @@ from linkfunnel.plans import suite
 from linkfunnel.session import output_dir
 from linkfunnel.sources.events import EVENT_COLUMNS, TABLE_FILES, read_events, read_with_position, table_path
 from linkfunnel.sources.export import read_export_lines
+from linkfunnel.streaming.factstore import FactStore
+from linkfunnel.streaming.streams import run_fact_stream
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,3 +391,60 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the events once, build the facts once and write every report to its own table."""
     return suite.run_suite(spark, read_events(spark, data_dir), os.path.join(output_dir(spark, "report_suite", data_dir)))
+
+
+# Incremental and streaming maintenance of the fact table --------------------
+
+
+def _table_paths(data_dir: str) -> dict[str, str]:
+    return {name: table_path(data_dir, name) for name in TABLE_FILES}
+
+
+def _stored_order_batches(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
+    """The three tables' raw rows tagged with a batch number by stored position.
+
+    Each stored file is cut into ``batches`` consecutive row ranges, using the
+    reader's row index and the file's row count, so the split needs no global
+    sort and no single task sees all rows.
+    """
+    frames = []
+    for name in TABLE_FILES:
+        rows = read_with_position(spark, table_path(data_dir, name))
+        sizes = rows.groupBy("file_path").agg((F.max("row_index") + 1).alias("file_rows"))
+        numbered = rows.join(sizes, "file_path").withColumn(
+            "batch", F.floor(F.col("row_index") * F.lit(batches) / F.col("file_rows")).cast("int")
+        )
+        frames.append(numbered.select(F.lit(name).alias("table_name"), *EVENT_COLUMNS, "batch"))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def incremental_fact_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Build the stored fact table by merging the events in consecutive batches.
+
+    The rows of each table are split by stored position into ``batches``
+    parts; each part is merged in turn, rebuilding only the facts it can
+    change. A rerun over the same folder resumes from the last committed
+    batch. Returns the stored fact table.
+    """
+    store = FactStore(spark, output_dir(spark, "incremental_fact_merge", data_dir))
+    tagged = _stored_order_batches(spark, data_dir, batches)
+    for batch in range(batches):
+        store.merge(batch, tagged.where(F.col("batch") == F.lit(batch)).drop("batch"))
+    return store.facts()
+
+
+def stream_connection_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the fact table from the three tables read as streams; returns the table."""
+    store = run_fact_stream(spark, _table_paths(data_dir), output_dir(spark, "stream_connection_facts", data_dir))
+    return store.facts()
+
+
+def stream_quick_disconnect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise and withdraw quick-drop alerts as the event streams are merged; returns standing alerts."""
+    store = run_fact_stream(
+        spark, _table_paths(data_dir), output_dir(spark, "stream_quick_disconnect_alerts", data_dir)
+    )
+    return store.alerts()
