@@ -1,0 +1,2 @@
+-- needs: facts
+SELECT * FROM facts

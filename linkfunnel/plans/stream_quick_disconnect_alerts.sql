@@ -1,0 +1,4 @@
+-- needs: facts
+SELECT credential_id, user_id, institution_name, data_provider, source, created_at, disconnected_at, hrs_diff
+FROM facts
+WHERE successful_connection = 0
