@@ -20,7 +20,7 @@ from linkfunnel.session import output_dir
 from linkfunnel.sources.events import EVENT_COLUMNS, TABLE_FILES, read_events, read_with_position, table_path
 from linkfunnel.sources.export import read_export_lines
 from linkfunnel.streaming.factstore import FactStore
-from linkfunnel.streaming.streams import run_fact_stream
+from linkfunnel.streaming.streams import read_report, run_fact_stream
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,3 +448,18 @@ def stream_quick_disconnect_alerts(spark: SparkSession, data_dir: str) -> DataFr
         spark, _table_paths(data_dir), output_dir(spark, "stream_quick_disconnect_alerts", data_dir)
     )
     return store.alerts()
+
+
+def _streamed_report(spark: SparkSession, data_dir: str, job: str, report) -> DataFrame:
+    store = run_fact_stream(spark, _table_paths(data_dir), output_dir(spark, job, data_dir), reports={job: report})
+    return read_report(store, job, report)
+
+
+def stream_period_summary(spark: SparkSession, data_dir: str, label: str = "August 2024") -> DataFrame:
+    """Period totals kept current as the event streams are merged into the fact table."""
+    return _streamed_report(spark, data_dir, "stream_period_summary", lambda facts: reports.period_summary(facts, label))
+
+
+def stream_cell_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-cell success metrics kept current as the event streams are merged into the fact table."""
+    return _streamed_report(spark, data_dir, "stream_cell_metrics", reports.cell_metrics)

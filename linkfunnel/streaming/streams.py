@@ -14,6 +14,7 @@ and the stream keeps no unbounded in-memory state.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,23 +48,44 @@ def event_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigg
     return out
 
 
+def report_path(store_root: str, name: str) -> str:
+    return os.path.join(store_root, "reports", name)
+
+
+def read_report(store: FactStore, name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A report kept by :func:`run_fact_stream`; computed from the facts if no batch has run yet."""
+    path = report_path(store.root, name)
+    jvm = store.spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    if hpath.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return store.spark.read.parquet(path)
+    return report(store.facts())
+
+
 def run_fact_stream(
     spark: SparkSession,
     paths: dict[str, str],
     store_root: str,
     max_files_per_trigger: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> FactStore:
     """Merge everything the event streams hold now into the store at ``store_root``.
 
     Runs with the available-now trigger: it processes all files present when
     it starts, in as many micro-batches as the file limit asks for, and
     stops. Calling it again later picks up only files added since.
+
+    ``reports`` maps a name to a function of the fact table; each is
+    recomputed from the stored facts after every micro-batch and written to
+    ``reports/<name>`` under the root, so the reports stay current too.
     """
     store = FactStore(spark, store_root, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch_id, batch)
+        for name, report in (reports or {}).items():
+            report(store.facts()).write.mode("overwrite").parquet(report_path(store_root, name))
 
     query = (
         event_stream(spark, paths, max_files_per_trigger)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from linkfunnel.plans.facts import connection_facts
 from linkfunnel.sources.events import from_frames, read_raw_table, table_path
 from linkfunnel.streaming.factstore import ALERT_COLUMNS, FactStore, tag_tables
-from linkfunnel.streaming.streams import run_fact_stream
+from linkfunnel.plans.reports import cell_metrics, period_summary
+from linkfunnel.streaming.streams import read_report, run_fact_stream
 
 TABLES = ("selected", "created", "disconnected")
 
@@ -126,8 +127,11 @@ def test_stream_resumes_with_new_files(spark, tmp_path):
     second = {name: rows[name][len(rows[name]) // 2 :] for name in TABLES}
     land(0, first)
     store_root = str(tmp_path / "store")
-    store = run_fact_stream(spark, folders, store_root, max_files_per_trigger=1, buckets=4)
-    _check(store, spark, first)
-    land(1, second)
-    store = run_fact_stream(spark, folders, store_root, max_files_per_trigger=1, buckets=4)
-    _check(store, spark, rows)
+    kept = {"period": period_summary, "cells": cell_metrics}
+    for seen, part in [(first, None), (rows, second)]:
+        if part is not None:
+            land(1, part)
+        store = run_fact_stream(spark, folders, store_root, max_files_per_trigger=1, buckets=4, reports=kept)
+        _check(store, spark, seen)
+        for name, report in kept.items():
+            _same(read_report(store, name, report), report(_expected(spark, seen)))
