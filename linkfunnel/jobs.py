@@ -17,10 +17,19 @@ from linkfunnel.plans import activity, approx, audits, credentials, export, repo
 from linkfunnel.plans import facts as fact_plans
 from linkfunnel.plans import suite
 from linkfunnel.session import output_dir
-from linkfunnel.sources.events import EVENT_COLUMNS, TABLE_FILES, read_events, read_with_position, table_path
+from linkfunnel.sources.events import (
+    EVENT_COLUMNS,
+    OWN_TYPES,
+    TABLE_FILES,
+    read_events,
+    read_with_position,
+    table_path,
+    with_event_time,
+)
 from linkfunnel.sources.export import read_export_lines
 from linkfunnel.streaming.factstore import FactStore
-from linkfunnel.streaming.streams import read_report, run_fact_stream
+from linkfunnel.streaming.counts import CountSpec
+from linkfunnel.streaming.streams import read_report, run_count_stream, run_fact_stream
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,3 +472,50 @@ def stream_period_summary(spark: SparkSession, data_dir: str, label: str = "Augu
 def stream_cell_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-cell success metrics kept current as the event streams are merged into the fact table."""
     return _streamed_report(spark, data_dir, "stream_cell_metrics", reports.cell_metrics)
+
+
+def _hourly_counts() -> CountSpec:
+    """Rows, distinct ids and users per table and clock hour."""
+    return CountSpec(
+        group_schema="table_name string, hour timestamp_ntz",
+        additive={"rows": F.count(F.lit(1))},
+        distinct={"distinct_events": ("event_id", None), "users": ("user_id", None)},
+    )
+
+
+def _hourly_rows(batch: DataFrame) -> DataFrame:
+    timed = with_event_time(batch).where(F.col("event_time").isNotNull())
+    return timed.withColumn("hour", F.date_trunc("hour", "event_time").cast("timestamp_ntz"))
+
+
+def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly attempt, creation and drop counts kept current from the event streams; late rows update their hour."""
+    counts = run_count_stream(
+        spark, _table_paths(data_dir), output_dir(spark, "stream_hourly_volume", data_dir), _hourly_counts(), _hourly_rows
+    )
+    return counts.totals().select("table_name", "hour", "rows", "distinct_events", "users")
+
+
+def _null_type_counts() -> CountSpec:
+    """Ids, distinct ids and distinct ids of NULL-typed rows per table."""
+    return CountSpec(
+        group_schema="audit_type string",
+        additive={"events": F.count("event_id")},
+        distinct={"distinct_events": ("event_id", None), "null_rows": ("event_id", F.col("type").isNull())},
+    )
+
+
+def _audit_rows(batch: DataFrame) -> DataFrame:
+    name = F.col("table_name")
+    audit_type = F.when(name == "selected", F.lit(OWN_TYPES["selected"])).when(
+        name == "created", F.lit(OWN_TYPES["created"])
+    ).otherwise(F.lit(OWN_TYPES["disconnected"]))
+    return batch.withColumn("audit_type", audit_type)
+
+
+def stream_null_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running audit of ids and NULL-typed events per table over the event streams."""
+    counts = run_count_stream(
+        spark, _table_paths(data_dir), output_dir(spark, "stream_null_type_audit", data_dir), _null_type_counts(), _audit_rows
+    )
+    return counts.totals().select(F.col("audit_type").alias("type"), "events", "distinct_events", "null_rows")

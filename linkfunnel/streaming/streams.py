@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfunnel.sources.events import EVENT_COLUMNS, EVENT_SCHEMA
+from linkfunnel.streaming.counts import CountSpec, RunningCounts
 from linkfunnel.streaming.factstore import DEFAULT_BUCKETS, FactStore
 
 
@@ -87,12 +88,43 @@ def run_fact_stream(
         for name, report in (reports or {}).items():
             report(store.facts()).write.mode("overwrite").parquet(report_path(store_root, name))
 
+    run_available_now(event_stream(spark, paths, max_files_per_trigger), store_root, merge)
+    return store
+
+
+def run_available_now(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Run ``handle`` on every micro-batch of what ``stream`` holds now, then stop.
+
+    Progress is kept in ``stream_checkpoint`` under ``root``, so a later run
+    starts after the last completed micro-batch.
+    """
     query = (
-        event_stream(spark, paths, max_files_per_trigger)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", os.path.join(store_root, "stream_checkpoint"))
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", os.path.join(root, "stream_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store
+
+
+def run_count_stream(
+    spark: SparkSession,
+    paths: dict[str, str],
+    root: str,
+    spec: CountSpec,
+    prepare: Callable[[DataFrame], DataFrame],
+    max_files_per_trigger: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> RunningCounts:
+    """Keep exact running counts over the event streams.
+
+    ``prepare`` turns a micro-batch of tagged event rows into the rows that
+    ``spec`` counts (its group columns and counted values).
+    """
+    counts = RunningCounts(spark, root, spec, buckets)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        counts.merge(batch_id, prepare(batch))
+
+    run_available_now(event_stream(spark, paths, max_files_per_trigger), root, merge)
+    return counts

@@ -16,7 +16,7 @@ from linkfunnel.plans.facts import connection_facts
 from linkfunnel.sources.events import from_frames, read_raw_table, table_path
 from linkfunnel.streaming.factstore import ALERT_COLUMNS, FactStore, tag_tables
 from linkfunnel.plans.reports import cell_metrics, period_summary
-from linkfunnel.streaming.streams import read_report, run_fact_stream
+from linkfunnel.streaming.streams import read_report, run_count_stream, run_fact_stream
 
 TABLES = ("selected", "created", "disconnected")
 
@@ -135,3 +135,46 @@ def test_stream_resumes_with_new_files(spark, tmp_path):
         _check(store, spark, seen)
         for name, report in kept.items():
             _same(read_report(store, name, report), report(_expected(spark, seen)))
+
+
+def test_running_counts_across_files_match_full_counts(spark, tmp_path):
+    from linkfunnel import jobs
+    from linkfunnel.plans.activity import hourly_attempt_volume
+    from linkfunnel.plans.audits import null_type_audit
+
+    rows = _golden_rows()
+    # Repeats across files: the same ids arrive again in the second file,
+    # one of them with a NULL type, and one row arrives days late.
+    second = {
+        "selected": rows["selected"][:3] + [event_row("s01", "u1", "8/1/24 9:00", "Alder", "p1", None, "web")],
+        "created": rows["created"][5:],
+        "disconnected": rows["disconnected"][:2] + [event_row("d99", "u9", "7/30/24 8:15", "Elm", "p1", "disconnected")],
+    }
+    first = {
+        "selected": rows["selected"],
+        "created": rows["created"][:5],
+        "disconnected": rows["disconnected"],
+    }
+    folders = {name: str(tmp_path / "in" / name) for name in TABLES}
+    for index, part in enumerate([first, second]):
+        for name in TABLES:
+            os.makedirs(folders[name], exist_ok=True)
+            columns = {c: [r[i] for r in part[name]] for i, c in enumerate(EVENT_COLUMNS)}
+            table = pa.table(columns, schema=pa.schema([(c, pa.string()) for c in EVENT_COLUMNS]))
+            pq.write_table(table, os.path.join(folders[name], f"file{index}.parquet"))
+    everything = from_frames(*(frame(spark, first[name] + second[name]) for name in TABLES))
+
+    hourly_root = str(tmp_path / "hourly")
+    for _ in range(2):
+        counts = run_count_stream(
+            spark, folders, hourly_root, jobs._hourly_counts(), jobs._hourly_rows, max_files_per_trigger=1, buckets=4
+        )
+        got = counts.totals().select("table_name", "hour", "rows", "distinct_events", "users")
+        _same(got, hourly_attempt_volume(everything))
+
+    audit_root = str(tmp_path / "audit")
+    counts = run_count_stream(
+        spark, folders, audit_root, jobs._null_type_counts(), jobs._audit_rows, max_files_per_trigger=1, buckets=4
+    )
+    got = counts.totals().select(F.col("audit_type").alias("type"), "events", "distinct_events", "null_rows")
+    _same(got, null_type_audit(everything))
