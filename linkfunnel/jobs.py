@@ -29,7 +29,7 @@ from linkfunnel.sources.events import (
 from linkfunnel.sources.export import read_export_lines
 from linkfunnel.streaming.factstore import FactStore
 from linkfunnel.streaming.counts import CountSpec
-from linkfunnel.streaming.streams import read_report, run_count_stream, run_fact_stream
+from linkfunnel.streaming.streams import read_report, run_count_stream, run_dedupe_stream, run_fact_stream
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -519,3 +519,9 @@ def stream_null_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _table_paths(data_dir), output_dir(spark, "stream_null_type_audit", data_dir), _null_type_counts(), _audit_rows
     )
     return counts.totals().select(F.col("audit_type").alias("type"), "events", "distinct_events", "null_rows")
+
+
+def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event table's stream with repeated event ids removed, first arrival kept; one stored table per type."""
+    firsts = run_dedupe_stream(spark, _table_paths(data_dir), output_dir(spark, "stream_dedupe_events", data_dir))
+    return firsts.forwarded()

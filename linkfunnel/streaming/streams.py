@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linkfunnel.sources.events import EVENT_COLUMNS, EVENT_SCHEMA
 from linkfunnel.streaming.counts import CountSpec, RunningCounts
+from linkfunnel.streaming.dedupe import FirstArrivals
 from linkfunnel.streaming.factstore import DEFAULT_BUCKETS, FactStore
 
 
@@ -31,8 +32,17 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def event_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
-    """The event tables at ``paths`` (short name -> path) as one stream of tagged rows."""
+def event_stream(
+    spark: SparkSession,
+    paths: dict[str, str],
+    max_files_per_trigger: int | None = None,
+    with_position: bool = False,
+) -> DataFrame:
+    """The event tables at ``paths`` (short name -> path) as one stream of tagged rows.
+
+    ``with_position`` adds each row's file modification time, file path and
+    row index, from the file reader's hidden metadata.
+    """
     parts = []
     for name, path in paths.items():
         reader = spark.readStream.schema(EVENT_SCHEMA)
@@ -42,7 +52,16 @@ def event_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigg
             # A file stream watches a folder: watch the file's folder for that one name.
             reader = reader.option("pathGlobFilter", os.path.basename(path))
             path = os.path.dirname(path)
-        parts.append(reader.parquet(path).select(F.lit(name).alias("table_name"), *EVENT_COLUMNS))
+        extra = (
+            [
+                F.col("_metadata.file_modification_time").alias("file_modification_time"),
+                F.col("_metadata.file_path").alias("file_path"),
+                F.col("_metadata.row_index").alias("row_index"),
+            ]
+            if with_position
+            else []
+        )
+        parts.append(reader.parquet(path).select(F.lit(name).alias("table_name"), *EVENT_COLUMNS, *extra))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -128,3 +147,20 @@ def run_count_stream(
 
     run_available_now(event_stream(spark, paths, max_files_per_trigger), root, merge)
     return counts
+
+
+def run_dedupe_stream(
+    spark: SparkSession,
+    paths: dict[str, str],
+    root: str,
+    max_files_per_trigger: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> FirstArrivals:
+    """Forward the event streams with repeated event ids removed, first arrival kept."""
+    firsts = FirstArrivals(spark, root, buckets)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        firsts.merge(batch_id, batch)
+
+    run_available_now(event_stream(spark, paths, max_files_per_trigger, with_position=True), root, merge)
+    return firsts

@@ -178,3 +178,52 @@ def test_running_counts_across_files_match_full_counts(spark, tmp_path):
     )
     got = counts.totals().select(F.col("audit_type").alias("type"), "events", "distinct_events", "null_rows")
     _same(got, null_type_audit(everything))
+
+
+def test_dedupe_stream_keeps_first_arrival(spark, tmp_path):
+    from linkfunnel.streaming.streams import run_dedupe_stream
+
+    # Made-up rows: id a1 repeats inside the first file with different fields
+    # and again in the second file; NULL ids are all kept.
+    files = [
+        {
+            "selected": [
+                event_row("a1", "u1", "8/1/24 9:00", "Alder", "p1", "connect", "web"),
+                event_row("a2", "u2", "8/1/24 9:05", "Birch", "p1", "connect", "web"),
+                event_row("a1", "u9", "8/1/24 9:10", "Alder", "p1", "connect", "mobile"),
+                event_row(None, "u3", "8/1/24 9:20", "Cedar", "p2", "connect", "web"),
+            ],
+            "created": [event_row("c1", "u1", "8/1/24 10:00", "Alder", "p1", "created", None, "k1")],
+            "disconnected": [],
+        },
+        {
+            "selected": [
+                event_row("a1", "u7", "8/2/24 9:00", "Elm", "p2", None, "web"),
+                event_row(None, "u3", "8/1/24 9:20", "Cedar", "p2", "connect", "web"),
+                event_row("a3", "u4", "8/2/24 9:30", "Elm", "p1", "connect", "web"),
+            ],
+            "created": [event_row("c1", "u1", "8/1/24 10:00", "Alder", "p1", "created", None, "k1")],
+            "disconnected": [event_row("d1", "u1", "8/1/24 11:00", "Alder", "p1", "disconnected", None, "k1")],
+        },
+    ]
+    folders = {name: str(tmp_path / "in" / name) for name in TABLES}
+    for index, part in enumerate(files):
+        for name in TABLES:
+            os.makedirs(folders[name], exist_ok=True)
+            columns = {c: [r[i] for r in part[name]] for i, c in enumerate(EVENT_COLUMNS)}
+            table = pa.table(columns, schema=pa.schema([(c, pa.string()) for c in EVENT_COLUMNS]))
+            pq.write_table(table, os.path.join(folders[name], f"file{index}.parquet"))
+
+    expected, seen = [], set()
+    for part in files:
+        for name in TABLES:
+            for r in part[name]:
+                if r[0] is None or (name, r[0]) not in seen:
+                    expected.append((name, *r))
+                    if r[0] is not None:
+                        seen.add((name, r[0]))
+    root = str(tmp_path / "dedupe")
+    for _ in range(2):
+        firsts = run_dedupe_stream(spark, folders, root, max_files_per_trigger=1, buckets=4)
+        got = [tuple(r) for r in firsts.forwarded().collect()]
+        assert sorted(got, key=str) == sorted(expected, key=str)
