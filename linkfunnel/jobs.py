@@ -29,7 +29,13 @@ from linkfunnel.sources.events import (
 from linkfunnel.sources.export import read_export_lines
 from linkfunnel.streaming.factstore import FactStore
 from linkfunnel.streaming.counts import CountSpec
-from linkfunnel.streaming.streams import read_report, run_count_stream, run_dedupe_stream, run_fact_stream
+from linkfunnel.streaming.streams import (
+    read_event_report,
+    read_report,
+    run_count_stream,
+    run_dedupe_stream,
+    run_fact_stream,
+)
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,3 +531,10 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event table's stream with repeated event ids removed, first arrival kept; one stored table per type."""
     firsts = run_dedupe_stream(spark, _table_paths(data_dir), output_dir(spark, "stream_dedupe_events", data_dir))
     return firsts.forwarded()
+
+
+def stream_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan counts kept current from the event streams; a late predecessor clears an orphan."""
+    root = output_dir(spark, "stream_orphan_audit", data_dir)
+    store = run_fact_stream(spark, _table_paths(data_dir), root, event_reports={"orphan_audit": audits.orphan_audit})
+    return read_event_report(store, "orphan_audit", audits.orphan_audit)

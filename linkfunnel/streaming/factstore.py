@@ -213,6 +213,10 @@ class FactStore:
             .parquet(self.events_path)
         )
 
+    def stored_events(self) -> EventTables:
+        """All merged events, parsed, as the three event tables."""
+        return EventTables(*(self._table(name) for name in ("selected", "created", "disconnected")))
+
     def _table(self, name: str, where: Column | None = None) -> DataFrame:
         """One stored event table, parsed, optionally filtered."""
         scan = self.events(F.col("table_name") == F.lit(name))

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfunnel.sources.events import EVENT_COLUMNS, EVENT_SCHEMA
+from linkfunnel.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, EventTables
 from linkfunnel.streaming.counts import CountSpec, RunningCounts
 from linkfunnel.streaming.dedupe import FirstArrivals
 from linkfunnel.streaming.factstore import DEFAULT_BUCKETS, FactStore
@@ -73,13 +73,22 @@ def report_path(store_root: str, name: str) -> str:
 
 
 def read_report(store: FactStore, name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """A report kept by :func:`run_fact_stream`; computed from the facts if no batch has run yet."""
+    """A fact report kept by :func:`run_fact_stream`; computed from the facts if no batch has run yet."""
+    return _read_kept(store, name, lambda: report(store.facts()))
+
+
+def read_event_report(store: FactStore, name: str, report: Callable[[EventTables], DataFrame]) -> DataFrame:
+    """An event report kept by :func:`run_fact_stream`; computed from the stored events if no batch has run yet."""
+    return _read_kept(store, name, lambda: report(store.stored_events()))
+
+
+def _read_kept(store: FactStore, name: str, fallback: Callable[[], DataFrame]) -> DataFrame:
     path = report_path(store.root, name)
     jvm = store.spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     if hpath.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
         return store.spark.read.parquet(path)
-    return report(store.facts())
+    return fallback()
 
 
 def run_fact_stream(
@@ -89,6 +98,7 @@ def run_fact_stream(
     max_files_per_trigger: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
     reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    event_reports: dict[str, Callable[[EventTables], DataFrame]] | None = None,
 ) -> FactStore:
     """Merge everything the event streams hold now into the store at ``store_root``.
 
@@ -99,6 +109,8 @@ def run_fact_stream(
     ``reports`` maps a name to a function of the fact table; each is
     recomputed from the stored facts after every micro-batch and written to
     ``reports/<name>`` under the root, so the reports stay current too.
+    ``event_reports`` do the same from all stored events (for audits whose
+    result changes when a late predecessor arrives).
     """
     store = FactStore(spark, store_root, buckets)
 
@@ -106,6 +118,8 @@ def run_fact_stream(
         store.merge(batch_id, batch)
         for name, report in (reports or {}).items():
             report(store.facts()).write.mode("overwrite").parquet(report_path(store_root, name))
+        for name, event_report in (event_reports or {}).items():
+            event_report(store.stored_events()).write.mode("overwrite").parquet(report_path(store_root, name))
 
     run_available_now(event_stream(spark, paths, max_files_per_trigger), store_root, merge)
     return store

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from linkfunnel.plans.facts import connection_facts
 from linkfunnel.sources.events import from_frames, read_raw_table, table_path
-from linkfunnel.streaming.factstore import ALERT_COLUMNS, FactStore, tag_tables
+from linkfunnel.plans.audits import orphan_audit
 from linkfunnel.plans.reports import cell_metrics, period_summary
-from linkfunnel.streaming.streams import read_report, run_count_stream, run_fact_stream
+from linkfunnel.streaming.factstore import ALERT_COLUMNS, FactStore, tag_tables
+from linkfunnel.streaming.streams import read_event_report, read_report, run_count_stream, run_fact_stream
 
 TABLES = ("selected", "created", "disconnected")
 
@@ -131,10 +132,15 @@ def test_stream_resumes_with_new_files(spark, tmp_path):
     for seen, part in [(first, None), (rows, second)]:
         if part is not None:
             land(1, part)
-        store = run_fact_stream(spark, folders, store_root, max_files_per_trigger=1, buckets=4, reports=kept)
+        store = run_fact_stream(
+            spark, folders, store_root, max_files_per_trigger=1, buckets=4, reports=kept,
+            event_reports={"orphans": orphan_audit},
+        )
         _check(store, spark, seen)
         for name, report in kept.items():
             _same(read_report(store, name, report), report(_expected(spark, seen)))
+        events_so_far = from_frames(*(frame(spark, seen[name]) for name in TABLES))
+        _same(read_event_report(store, "orphans", orphan_audit), orphan_audit(events_so_far))
 
 
 def test_running_counts_across_files_match_full_counts(spark, tmp_path):
