@@ -32,8 +32,10 @@ from linkfunnel.streaming.counts import CountSpec
 from linkfunnel.streaming.streams import (
     read_event_report,
     read_report,
+    read_stream_repaired,
     run_count_stream,
     run_dedupe_stream,
+    run_export_repair_stream,
     run_fact_stream,
 )
 
@@ -538,3 +540,10 @@ def stream_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_dir(spark, "stream_orphan_audit", data_dir)
     store = run_fact_stream(spark, _table_paths(data_dir), root, event_reports={"orphan_audit": audits.orphan_audit})
     return read_event_report(store, "orphan_audit", audits.orphan_audit)
+
+
+def stream_repair_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair export lines as their files land, appending repaired records and rejects; returns the records."""
+    root = output_dir(spark, "stream_repair_export", data_dir)
+    paths = run_export_repair_stream(spark, os.path.join(data_dir, "export_lines.parquet"), root)
+    return read_stream_repaired(spark, paths)

@@ -19,7 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkfunnel.plans import export
 from linkfunnel.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, EventTables
+from linkfunnel.sources.export import EXPORT_SCHEMA
 from linkfunnel.streaming.counts import CountSpec, RunningCounts
 from linkfunnel.streaming.dedupe import FirstArrivals
 from linkfunnel.streaming.factstore import DEFAULT_BUCKETS, FactStore
@@ -178,3 +180,63 @@ def run_dedupe_stream(
 
     run_available_now(event_stream(spark, paths, max_files_per_trigger, with_position=True), root, merge)
     return firsts
+
+
+def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if not _is_directory(spark, path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
+
+
+def repaired_stream_paths(root: str) -> dict[str, str]:
+    return export.repair_paths(root)
+
+
+def run_export_repair_stream(
+    spark: SparkSession, lines_path: str, root: str, max_files_per_trigger: int | None = None
+) -> dict[str, str]:
+    """Repair export lines as their files land; returns the output folders.
+
+    Each micro-batch's repaired records, rejects and per-file summary are
+    written as comma CSV under its own ``batch_id`` partition (records also
+    by exported event type). A rerun of a batch after a stop replaces exactly
+    that partition, so every landed file is repaired once.
+    """
+    paths = repaired_stream_paths(root)
+
+    def repair(batch: DataFrame, batch_id: int) -> None:
+        classified = export.classify_lines(batch)
+        stamp = F.lit(batch_id).cast("long")
+        (
+            export.repaired_records(classified)
+            .withColumns({"file_type": export.file_type(F.col("file_name")), "batch_id": stamp})
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_type", "batch_id")
+            .options(**export.CSV_OPTIONS)
+            .csv(paths["repaired"])
+        )
+        for name, frame in (
+            ("rejects", export.rejected_records(classified)),
+            ("summary", export.file_summary(classified)),
+        ):
+            frame.write.mode("overwrite").options(**export.CSV_OPTIONS).csv(
+                os.path.join(paths[name], f"batch_id={batch_id}")
+            )
+
+    run_available_now(_file_stream(spark, lines_path, EXPORT_SCHEMA, max_files_per_trigger), root, repair)
+    return paths
+
+
+def read_stream_repaired(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """All records repaired so far by :func:`run_export_repair_stream`."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in export.REPAIRED_SCHEMA.fields)
+    full = f"{schema}, file_type string, batch_id bigint"
+    if not _is_directory(spark, paths["repaired"]):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(full).options(**export.CSV_OPTIONS).csv(paths["repaired"])
+    return df.select(*export.REPAIRED_SCHEMA.fieldNames())

@@ -233,3 +233,41 @@ def test_dedupe_stream_keeps_first_arrival(spark, tmp_path):
         firsts = run_dedupe_stream(spark, folders, root, max_files_per_trigger=1, buckets=4)
         got = [tuple(r) for r in firsts.forwarded().collect()]
         assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_export_repair_stream_repairs_each_file_once(spark, tmp_path):
+    from linkfunnel.plans import export
+    from linkfunnel.streaming.streams import read_stream_repaired, run_export_repair_stream
+
+    # Made-up export lines: a header, a CRLF record, a blank line, a short
+    # record and an over-long record that must be set aside.
+    header = "\t".join(["EVENT_ID", "USER_ID", "TIMESTAMP", "INSTITUTION_NAME", "DATA_PROVIDER", "TYPE", "SOURCE", "CREDENTIAL_ID"])
+    files = [
+        [
+            ("credential_created_1.tsv", 1, header),
+            ("credential_created_1.tsv", 2, "c1\tu1\t8/1/24 10:00\tAlder\tp1\tcreated\t\tk1\r"),
+            ("credential_created_1.tsv", 3, ""),
+        ],
+        [
+            ("connect_institution_selected_1.tsv", 1, "s1\tu1\t8/1/24 9:00\tAlder\tp1\tconnect"),
+            ("connect_institution_selected_1.tsv", 2, "s2\tu2\t8/1/24 9:00\tBirch\tp1\tconnect\tweb\t\textra"),
+        ],
+    ]
+    folder = str(tmp_path / "lines")
+    os.makedirs(folder)
+    schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int64()), ("raw_data", pa.string())])
+    root = str(tmp_path / "repair")
+    landed = []
+    for index, rows in enumerate(files):
+        table = pa.table({n: [r[i] for r in rows] for i, n in enumerate(schema.names)}, schema=schema)
+        pq.write_table(table, os.path.join(folder, f"lines{index}.parquet"))
+        landed += rows
+        for _ in range(2):
+            paths = run_export_repair_stream(spark, folder, root, max_files_per_trigger=1)
+            lines = spark.createDataFrame(landed, "file_name string, line_no bigint, raw_data string")
+            classified = export.classify_lines(lines)
+            _same(read_stream_repaired(spark, paths), export.repaired_records(classified))
+            rejects = spark.read.options(**export.CSV_OPTIONS).schema(
+                "file_name string, line_no bigint, fields int, raw_data string"
+            ).csv(paths["rejects"]).select("file_name", "line_no", "fields", "raw_data")
+            _same(rejects, export.rejected_records(classified))
