@@ -91,5 +91,8 @@ def approx_top_institutions(selected: DataFrame, k: int = 20) -> DataFrame:
         .groupBy("institution_name")
         .agg(F.count(F.lit(1)).alias("attempts_estimate"))
     )
-    order = Window.orderBy(F.col("attempts_estimate").desc(), F.col("institution_name").asc())
-    return counts.withColumn("top_rank", F.row_number().over(order)).where(F.col("top_rank") <= k)
+    ordering = [F.col("attempts_estimate").desc(), F.col("institution_name").asc()]
+    # A sort with a limit runs as a per-partition top-k merged once, so only
+    # k rows ever meet in one task; the rank is then numbered over those k.
+    top = counts.orderBy(*ordering).limit(k)
+    return top.withColumn("top_rank", F.row_number().over(Window.orderBy(*ordering)))
