@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfunnel.llm import language, near_duplicates, packing, records, repetition, scoring
+from linkfunnel.llm import decontaminate, language, line_dedup, near_duplicates, packing, records, repetition, scoring
 from linkfunnel.llm.storage import new_folder
 
 
@@ -73,3 +73,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log probability, learned from six of seven folds."""
     return scoring.score(documents(spark, sf_dir), fold(7) != 2)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain an item of the benchmark, with the item."""
+    return decontaminate.leaks(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the lines that nearly repeat an earlier line."""
+    return line_dedup.without_repeated_lines(documents(spark, sf_dir))

@@ -93,15 +93,8 @@ def candidates(bands: DataFrame) -> DataFrame:
     return paired.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have ``100 * intersection >= percent * union``."""
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            h, offsets = shingle_sets(batch.column("text"))
-            raw = h.astype("<u8").tobytes()
-            sets = [raw[8 * a : 8 * b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["node", "shingles"])
+def similar_sets(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets ``left`` and ``right`` have ``100 * intersection >= percent * union``."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,12 +110,25 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (both - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    return pairs.select("a", "b", "left", "right").mapInArrow(similar, "a long, b long")
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets have ``100 * intersection >= percent * union``."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            h, offsets = shingle_sets(batch.column("text"))
+            raw = h.astype("<u8").tobytes()
+            sets = [raw[8 * a : 8 * b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["node", "shingles"])
+
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ends, "doc_id", "left_semi")
     sets = stored(wanted.mapInArrow(hashed, "node long, shingles binary"), "shingle-sets")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(similar, "a long, b long")
+    return similar_sets(pairs.join(left, "a").join(right, "b"), percent)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:

@@ -121,7 +121,7 @@ def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
         return row, h
     total = np.zeros(n, np.uint64)
     count = np.zeros(n, np.uint64)
-    for j in range(width):
+    for j in range(min(width, n)):
         same = np.zeros(n, bool)
         same[: n - j] = row[j:] == row[: n - j]
         total[same] += h[j:][same[: n - j]] * weights[j]
