@@ -15,7 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfunnel.llm import decontaminate, language, line_dedup, near_duplicates, packing, records, repetition, scoring
+from linkfunnel.llm import (
+    decontaminate,
+    language,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    packing,
+    personal_data,
+    records,
+    repetition,
+    scoring,
+)
 from linkfunnel.llm.storage import new_folder
 
 
@@ -83,3 +94,14 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without the lines that nearly repeat an earlier line."""
     return line_dedup.without_repeated_lines(documents(spark, sf_dir))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document, with a checksum of the spans that the checked patterns find."""
+    found = personal_data.find(documents(spark, sf_dir))
+    return found.withColumn("base_sha256", F.sha2("base", 256)).drop("base")
+
+
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that state a known license."""
+    return licenses.scan(documents(spark, sf_dir))

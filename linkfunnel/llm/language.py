@@ -137,6 +137,20 @@ def cross_entropy(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np
     return total / np.maximum(n, 1)[:, None], n
 
 
+def judge(model: Model | None, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Language names, and per text the number of its name, the score, the cross-entropy and whether it is accepted."""
+    n = len(texts)
+    if model is None:
+        return [UNKNOWN], np.zeros(n, int), np.zeros(n), np.zeros(n), np.zeros(n, bool)
+    found, _ = cross_entropy(model, texts)
+    code, row = characters(texts)
+    known = np.bincount(row[code != 32], minlength=n) > 0
+    best = np.where(known, found.argmin(axis=1), len(model.languages))
+    score = np.where(known, posterior(found, model.sharpness).max(axis=1), 0.0)
+    entropy = found.min(axis=1)
+    return [*model.languages, UNKNOWN], best, score, entropy, known & (entropy <= model.limit)
+
+
 def sample(docs: DataFrame, train: Column, per_language: int, max_chars: int) -> dict[str, list[str]]:
     """Up to ``per_language`` training texts of each language, of at most ``max_chars`` characters, drawn by id hash."""
     fit_for = train & F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= max_chars)
@@ -165,20 +179,24 @@ def identify(docs: DataFrame, train: Column, per_language: int = 200, max_chars:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, size=1 << 20):
-            texts, names, n = batch.column("text").to_pylist(), [UNKNOWN], batch.num_rows
-            best, score, entropy, accepted = np.zeros(n, int), np.zeros(n), np.zeros(n), np.zeros(n, bool)
-            if model.value:
-                found, _ = cross_entropy(model.value, texts)
-                code, row = characters(texts)
-                known = np.bincount(row[code != 32], minlength=n) > 0
-                names = [*model.value.languages, UNKNOWN]
-                best = np.where(known, found.argmin(axis=1), len(names) - 1)
-                score = np.where(known, posterior(found, model.value.sharpness).max(axis=1), 0.0)
-                entropy = found.min(axis=1)
-                accepted = known & (entropy <= model.value.limit)
+            names, best, score, entropy, accepted = judge(model.value, batch.column("text").to_pylist())
             columns = [pa.array(np.array(names, object)[best], pa.string()), pa.array(score), pa.array(entropy), pa.array(accepted)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *columns], ["doc_id", "lang_pred", "score", "cross_entropy", "accepted"]
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(predict, SCHEMA)
+
+
+def in_known_language(docs: DataFrame, train: Column, per_language: int = 200, max_chars: int = 10_000) -> DataFrame:
+    """The rows, with all their columns, whose text :func:`identify` accepts; all rows when nothing is labelled."""
+    samples = sample(docs, train, per_language, max_chars)
+    if not samples:
+        return docs
+    model = docs.sparkSession.sparkContext.broadcast(fit(samples))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, size=1 << 20):
+            yield batch.filter(pa.array(judge(model.value, batch.column("text").to_pylist())[-1]))
+
+    return docs.mapInArrow(keep, docs.schema)
