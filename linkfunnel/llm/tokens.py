@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 from linkfunnel.llm.words import IS_SPACE, hash_runs, text_bytes
 
 # Distinct pieces that a worker remembers between chunks before it starts afresh.
-REMEMBERED = 2_000_000
-BATCH_BYTES = 1 << 18
+REMEMBERED = 500_000
+BATCH_BYTES = 1 << 17
 _BYTE = np.arange(256)
 _LETTER = ((_BYTE | 32) >= 97) & ((_BYTE | 32) <= 122)
 _MARK = (_BYTE > 32) & (_BYTE < 127) & ~_LETTER
