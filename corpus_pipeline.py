@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkfunnel.llm import decontaminate, language, line_dedup, near_duplicates, packing
 from linkfunnel.llm.jobs import tokenizer_path
+from linkfunnel.llm.membership import without_keys
 from linkfunnel.llm.storage import stored
 
 
@@ -33,13 +34,13 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without_keys(docs, stored(copies, "copies"))
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
     leaks = decontaminate.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_keys(docs, stored(leaks.select("doc_id").distinct(), "leaks"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

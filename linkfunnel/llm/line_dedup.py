@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkfunnel.llm.membership import split_by_keys
 from linkfunnel.llm.near_duplicates import WIDTH, similar_sets
 from linkfunnel.llm.storage import stored
 from linkfunnel.llm.tokens import gather
@@ -145,8 +146,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8) -> Da
     first = stored(lines.groupBy("line_set").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-sets")
     pairs = stored(candidate_sets(lines, percent), "line-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("line_set")).distinct().join(first, "line_set")
-    ends = ends.select("line_set", "first.*")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ends, "doc_id")
+    ends = stored(ends.select("line_set", "first.*"), "line-places")
+    texts = split_by_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ends)[0].join(ends, "doc_id")
     texts = texts.select("line_set", F.element_at(F.split("text", "\n"), F.col("line") + 1).alias("text"))
     sets = stored(texts.dropDuplicates(["line_set"]).mapInArrow(hashed, "line_set long, shingles binary"), "line-shingles")
     sets = sets.join(first, "line_set")
@@ -170,9 +171,11 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int =
     lose the same line numbers.
     """
     removed = repeated_lines(docs, percent, min_words).groupBy("doc_id").agg(F.collect_list("line").alias("_gone"))
-    removed = removed.withColumnRenamed("doc_id", "_doc")
-    joined = docs.drop("n_removed_lines").join(removed, docs["doc_id"].cast("long") == F.col("_doc"), "left")
+    removed = stored(removed, "removed-lines")
+    touched, others = split_by_keys(docs.drop("n_removed_lines"), removed)
+    joined = touched.join(removed.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").cast("long") == F.col("_doc"), "left")
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    count = F.coalesce(F.size("_gone"), F.lit(0))
-    return joined.withColumns({"text": text, "n_removed_lines": F.when(F.col("_gone").isNull(), 0).otherwise(count)}).drop("_gone", "_doc")
+    count = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone"))
+    cleaned = joined.withColumns({"text": text, "n_removed_lines": count}).drop("_gone", "_doc")
+    return cleaned.union(others.withColumn("n_removed_lines", F.lit(0)))

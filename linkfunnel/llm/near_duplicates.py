@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfunnel.llm.graph import components
+from linkfunnel.llm.membership import with_keys
 from linkfunnel.llm.storage import stored
 from linkfunnel.llm.words import HASH_BITS, chunks, distinct_sets, mix, position_weights, shingles, text_bytes, words
 
@@ -124,7 +125,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["node", "shingles"])
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ends, "doc_id", "left_semi")
+    wanted = with_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), stored(ends, "candidate-ids"))
     sets = stored(wanted.mapInArrow(hashed, "node long, shingles binary"), "shingle-sets")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
