@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,13 +11,6 @@ from pyspark.sql import types as T
 SPACE_PATTERN = r"[ \t\n\r\f\v]+"
 
 
-def fold_text(name: str | None) -> str | None:
-    """NFC-normalise, lower-case, collapse white space runs and trim."""
-    if name is None:
-        return None
-    return re.sub(SPACE_PATTERN, " ", unicodedata.normalize("NFC", name).lower()).strip()
-
-
 def _fold_udf():
     # Built inside a function so the worker receives the code itself and
     # needs nothing but the standard library and pandas.
@@ -37,7 +27,7 @@ def _fold_udf():
 
 
 def folded_name(name: Column) -> Column:
-    """Column form of :func:`fold_text`.
+    """NFC-normalise, lower-case, collapse white space runs and trim.
 
     Spark has no Unicode normalisation built in, so this is a vectorised
     (Arrow-batched) UDF. Callers apply it to distinct names only, whose

@@ -1,8 +1,7 @@
 """Event time parsing and whole-unit differences.
 
 Stamps are ``M/d/yy H:mm`` text with minute precision and no zone. The parse
-is built from date parts, so it does not depend on the session time zone and
-stays inside whole-stage code generation.
+does not depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -11,30 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Shape of a readable stamp: month/day/two-digit year hour:two-digit minutes.
-STAMP_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}$"
+# ``\z`` ends the text itself; ``$`` would also match before a last line break.
+STAMP_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}:[0-9]{2})\z"
 
 
 def parse_event_time(text: Column) -> Column:
     """Read ``M/d/yy H:mm`` as a ``timestamp_ntz``; anything else is NULL.
 
     The two-digit year means 20yy, hours run 0-23, minutes 00-59 and the day
-    must exist in its month. Padding, seconds, four-digit years, AM/PM and
-    other forms give NULL rather than an error. Fields are cut out with
-    plain substring searches (no regular expression beyond the one shape
-    test), so the expression stays cheap wherever the optimizer copies it.
+    must exist in its month. Padding, line breaks, seconds, four-digit years,
+    AM/PM and other forms give NULL rather than an error.
     """
-    date_part = F.substring_index(text, " ", 1)
-    time_part = F.substring_index(text, " ", -1)
-    month = F.substring_index(date_part, "/", 1).cast("int")
-    day = F.substring_index(F.substring_index(date_part, "/", 2), "/", -1).cast("int")
-    year = F.substring_index(date_part, "/", -1).cast("int") + F.lit(2000)
-    hour = F.substring_index(time_part, ":", 1).cast("int")
-    minute = F.substring_index(time_part, ":", -1).cast("int")
-    in_range = month.between(1, 12) & (day >= 1) & (hour <= 23) & (minute <= 59)
-    day_exists = day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    stamp = F.make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-    # The casts only run once the shape test has passed.
-    return F.when(text.rlike(STAMP_PATTERN), F.when(in_range, F.when(day_exists, stamp)))
+    standard = F.regexp_replace(text, STAMP_PATTERN, "20$3-$1-$2 $4:00")
+    return F.when(text.rlike(STAMP_PATTERN), standard.try_cast("timestamp_ntz"))
 
 
 def with_parsed_time(df: DataFrame, text_col: str = "timestamp", out: str = "event_time") -> DataFrame:

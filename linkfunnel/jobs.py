@@ -27,6 +27,7 @@ from linkfunnel.sources.events import (
     with_event_time,
 )
 from linkfunnel.sources.export import read_export_lines
+from linkfunnel.streaming.mergelog import MergeLog, stored_files, union_all
 from linkfunnel.streaming.factstore import FactStore
 from linkfunnel.streaming.counts import CountSpec
 from linkfunnel.streaming.streams import (
@@ -417,39 +418,28 @@ def _table_paths(data_dir: str) -> dict[str, str]:
     return {name: table_path(data_dir, name) for name in TABLE_FILES}
 
 
-def _stored_order_batches(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
-    """The three tables' raw rows tagged with a batch number by stored position.
+def incremental_fact_merge(spark: SparkSession, data_dir: str, rows_per_batch: int = 1_000_000) -> DataFrame:
+    """Merge the events added since the last run into the stored fact table.
 
-    Each stored file is cut into ``batches`` consecutive row ranges, using the
-    reader's row index and the file's row count, so the split needs no global
-    sort and no single task sees all rows.
+    What has been merged is recorded by file and row range, so a rerun merges
+    only new files, in batches of at most ``rows_per_batch`` rows of each
+    file. A stopped run resumes with the batch that it had begun. When a
+    merged file was changed or removed, the fact table is built anew. Returns
+    the stored fact table.
     """
-    frames = []
-    for name in TABLE_FILES:
-        rows = read_with_position(spark, table_path(data_dir, name))
-        sizes = rows.groupBy("file_path").agg((F.max("row_index") + 1).alias("file_rows"))
-        numbered = rows.join(sizes, "file_path").withColumn(
-            "batch", F.floor(F.col("row_index") * F.lit(batches) / F.col("file_rows")).cast("int")
-        )
-        frames.append(numbered.select(F.lit(name).alias("table_name"), *EVENT_COLUMNS, "batch"))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def incremental_fact_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Build the stored fact table by merging the events in consecutive batches.
-
-    The rows of each table are split by stored position into ``batches``
-    parts; each part is merged in turn, rebuilding only the facts it can
-    change. A rerun over the same folder resumes from the last committed
-    batch. Returns the stored fact table.
-    """
-    store = FactStore(spark, output_dir(spark, "incremental_fact_merge", data_dir))
-    tagged = _stored_order_batches(spark, data_dir, batches)
-    for batch in range(batches):
-        store.merge(batch, tagged.where(F.col("batch") == F.lit(batch)).drop("batch"))
+    log = MergeLog(spark, output_dir(spark, "incremental_fact_merge", data_dir))
+    log.plan({name: stored_files(spark, path) for name, path in _table_paths(data_dir).items()}, rows_per_batch)
+    store = FactStore(spark, log.store_root)
+    for batch, ranges in log.batches():
+        if store.is_committed(batch):
+            continue
+        frames = [
+            read_with_position(spark, part["path"])
+            .where(F.col("row_index").between(part["first_row"], part["end_row"] - 1))
+            .select(F.lit(part["table_name"]).alias("table_name"), *EVENT_COLUMNS)
+            for part in ranges
+        ]
+        store.merge(batch, union_all(frames))
     return store.facts()
 
 

@@ -15,8 +15,3 @@ def nulls_last(col: Column | str, name: str) -> list[Column]:
     """Two struct fields ordering ``col`` ascending with NULL last."""
     c = F.col(col) if isinstance(col, str) else col
     return [c.isNull().alias(name + "_is_null"), c.alias(name)]
-
-
-def pick_min(*fields: Column) -> Column:
-    """``min`` over a struct of ordering fields followed by payload fields."""
-    return F.min(F.struct(*fields))

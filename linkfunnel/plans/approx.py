@@ -9,7 +9,7 @@ because the sketch keeps individual hashes until it fills. Quantiles use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL = ["institution_name", "data_provider"]
@@ -20,12 +20,18 @@ CELL_SKETCH_LG_K = 14
 SUMMARY_SKETCH_LG_K = 16
 
 
+def counted(value: Column | str) -> Column:
+    """The value as the sketches take it: they skip empty text, which is a value of its own here."""
+    return F.concat(F.lit("v"), value)
+
+
+
 def cell_sketches(facts: DataFrame, lg_k: int = CELL_SKETCH_LG_K) -> DataFrame:
     """Per cell: exact fact count and binary sketches of users and credentials."""
     return facts.groupBy(*CELL).agg(
         F.count(F.lit(1)).alias("connections_exact"),
-        F.hll_sketch_agg("user_id", lg_k).alias("user_sketch"),
-        F.hll_sketch_agg("credential_id", lg_k).alias("credential_sketch"),
+        F.hll_sketch_agg(counted("user_id"), lg_k).alias("user_sketch"),
+        F.hll_sketch_agg(counted("credential_id"), lg_k).alias("credential_sketch"),
     )
 
 
@@ -71,10 +77,10 @@ def approx_period_summary(facts: DataFrame, label: str = "August 2024", lg_k: in
     """The period summary with sketched distinct counts; the success sum stays exact."""
     success_user = F.when(F.col("successful_connection") == 1, F.col("user_id"))
     out = facts.groupBy(F.lit(label).alias("date")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("credential_id", lg_k)).cast("double").alias("connections"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(counted("credential_id"), lg_k)).cast("double").alias("connections"),
         F.sum("successful_connection").cast("long").alias("successful_connections"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("users"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(success_user, lg_k)).cast("double").alias("successful_connection_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(counted("user_id"), lg_k)).cast("double").alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(counted(success_user), lg_k)).cast("double").alias("successful_connection_users"),
     )
     return out
 

@@ -177,8 +177,7 @@ def busiest_users(selected: DataFrame, k: int = 3) -> DataFrame:
 
 def _users_filter(df: DataFrame, user_ids: list[str] | DataFrame) -> DataFrame:
     if isinstance(user_ids, DataFrame):
-        # A short list of users: broadcasting it is bounded by its length.
-        return df.join(F.broadcast(user_ids.select("user_id").distinct()), "user_id", "left_semi")
+        return df.join(user_ids.select("user_id").distinct(), "user_id", "left_semi")
     return df.where(F.col("user_id").isin(list(user_ids)))
 
 

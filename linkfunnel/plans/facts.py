@@ -156,25 +156,6 @@ def first_disconnect_after(attributed: DataFrame, disconnected: DataFrame) -> Da
     )
 
 
-def facts_from(attributed: DataFrame, first_drops: DataFrame, quick_hours: int = 24) -> DataFrame:
-    """Join attribution and first drop into the fact table's columns."""
-    joined = attributed.join(first_drops.select("credential_id", "disconnected_at"), "credential_id", "left")
-    hours = whole_hours(F.col("created_at"), F.col("disconnected_at"))
-    return joined.select(
-        "user_id",
-        "created_at",
-        F.col("created_at").cast("date").alias("created_date"),
-        "source",
-        "institution_name",
-        "data_provider",
-        "event_id",
-        "credential_id",
-        "disconnected_at",
-        hours.alias("hrs_diff"),
-        success_flag(F.col("disconnected_at"), hours, quick_hours).alias("successful_connection"),
-    )
-
-
 def connection_facts(events: EventTables, quick_hours: int = 24) -> DataFrame:
     """The connection fact table: one row per credential, at most one with a NULL id.
 

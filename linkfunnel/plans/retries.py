@@ -120,7 +120,7 @@ def retry_institution_switch(outcomes: DataFrame, selected: DataFrame) -> DataFr
     )
 
 
-def retry_chain_resolution(facts: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def retry_chain_resolution(facts: DataFrame) -> DataFrame:
     """Follow each failed connection through the user's next connections until one succeeds.
 
     The next fact of a failure is the same user's earliest fact created
@@ -166,7 +166,6 @@ def retry_chain_resolution(facts: DataFrame, max_rounds: int | None = None) -> D
     )
     shared_root(facts.sparkSession)
     chain = step
-    rounds = 0
     while True:
         joined = chain.join(links, "end_id", "left")
         chain = joined.select(
@@ -178,8 +177,7 @@ def retry_chain_resolution(facts: DataFrame, max_rounds: int | None = None) -> D
         )
         # Cut the lineage each round so a lost executor recomputes one round, not all.
         chain = chain.checkpoint(eager=True)
-        rounds += 1
-        if (max_rounds is not None and rounds >= max_rounds) or chain.where(F.col("open")).limit(1).count() == 0:
+        if chain.where(F.col("open")).limit(1).count() == 0:
             break
         links = chain.select(
             F.col("credential_id").alias("end_id"),

@@ -55,5 +55,7 @@ def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
     Reruns over the same input land in the same folder and replace it.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    # An address with a scheme names the same place from everywhere.
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(shared_root(spark), job, digest)

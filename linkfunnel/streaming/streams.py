@@ -203,7 +203,7 @@ def run_export_repair_stream(
 
     Each micro-batch's repaired records, rejects and per-file summary are
     written as comma CSV under its own ``batch_id`` partition (records also
-    by exported event type). A rerun of a batch after a stop replaces exactly
+    by export file). A rerun of a batch after a stop replaces exactly
     that partition, so every landed file is repaired once.
     """
     paths = repaired_stream_paths(root)
@@ -213,10 +213,10 @@ def run_export_repair_stream(
         stamp = F.lit(batch_id).cast("long")
         (
             export.repaired_records(classified)
-            .withColumns({"file_type": export.file_type(F.col("file_name")), "batch_id": stamp})
+            .withColumns({"export_file": F.col("file_name"), "batch_id": stamp})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_type", "batch_id")
+            .partitionBy("export_file", "batch_id")
             .options(**export.CSV_OPTIONS)
             .csv(paths["repaired"])
         )
@@ -235,7 +235,7 @@ def run_export_repair_stream(
 def read_stream_repaired(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """All records repaired so far by :func:`run_export_repair_stream`."""
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in export.REPAIRED_SCHEMA.fields)
-    full = f"{schema}, file_type string, batch_id bigint"
+    full = f"{schema}, export_file string, batch_id bigint"
     if not _is_directory(spark, paths["repaired"]):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(full).options(**export.CSV_OPTIONS).csv(paths["repaired"])

@@ -21,6 +21,9 @@ CASES = {
     "2024-08-01 00:11": None,
     "1722470400": None,
     "": None,
+    "8/1/24 10:05\n": None,
+    "8/1/24 10:05\r": None,
+    "8/1/24 10:05\r\n": None,
     "junk": None,
     "8/1/24 0:1": None,
     None: None,
