@@ -1,9 +1,10 @@
 """Benchmark decontamination with a BM25 index of the test items.
 
-Every passage of every training text is a query. Items lie in blocks, and the
-index keeps each term's largest weight overall and per block, so that, as in
-block-max WAND, passages and blocks that can't reach the threshold are skipped
-without scoring an item. What is retrieved is then verified: the text must
+Every passage of every training text is a query. An item can only reach the
+threshold with enough of its weightiest terms, so passages without those are
+skipped. For the others, items lie in blocks, and the index keeps each term's
+largest weight per block, so that, as in block-max WAND, blocks that can't
+reach the threshold are skipped without scoring an item. What is retrieved is then verified: the text must
 hold the item's question and its answer.
 """
 
@@ -14,9 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkfunnel.llm.tokens import gather
 from linkfunnel.llm.words import Words, chunks, shingles, text_bytes, words
 
 WIDTH = 5
@@ -35,7 +38,10 @@ class Index(NamedTuple):
     """Postings by term; weights are shares of the item's own full score."""
 
     terms: np.ndarray
-    most: np.ndarray
+    key_first: np.ndarray
+    key_item: np.ndarray
+    key_weight: np.ndarray
+    key_least: np.ndarray
     first: np.ndarray
     item: np.ndarray
     weight: np.ndarray
@@ -50,7 +56,7 @@ class Index(NamedTuple):
 
 def plain_words(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """Words of letters and digits in lower case, and the texts' bytes and offsets."""
-    data, offsets = text_bytes(column)
+    data, offsets = text_bytes(pc.utf8_lower(column))
     return words(_PLAIN[data], offsets, lower=True), data, offsets
 
 
@@ -59,7 +65,7 @@ def run_hashes(h: np.ndarray) -> np.ndarray:
     return np.unique(shingles(Words(np.zeros(len(h), int), h, h, h), WIDTH)[1])
 
 
-def build(items: list[tuple[int, str]]) -> Index | None:
+def build(items: list[tuple[int, str]], threshold: float) -> Index | None:
     """Index test items ``(id, text)``. An item's last line, or half of a single line, is its answer;
 
     a part under WIDTH words is read with the words next to it.
@@ -79,6 +85,13 @@ def build(items: list[tuple[int, str]]) -> Index | None:
     at, row, weight = at[order], row[order], weight[order]
     edge = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 0) | (np.diff(row // BLOCK) != 0))))
     first = np.searchsorted(at, np.arange(len(terms) + 1))
+    # An item's lightest terms, up to half the threshold in all, can't make it a hit without the others.
+    by_weight = np.lexsort((weight, row))
+    so_far = np.cumsum(weight[by_weight])
+    so_far -= np.concatenate(([0.0], so_far))[np.searchsorted(row[by_weight], row[by_weight])]
+    key = np.zeros(len(row), bool)
+    key[by_weight] = so_far > threshold / 2
+    least = threshold - np.bincount(row[~key], weight[~key], n)
     questions, answers = [], []
     for k in range(n):
         mine = found.row == k
@@ -89,7 +102,7 @@ def build(items: list[tuple[int, str]]) -> Index | None:
         questions.append(run_hashes(h[: max(cut, WIDTH)]))
         answers.append(run_hashes(h[min(cut, max(len(h) - WIDTH, 0)) :]))
     return Index(
-        terms, np.maximum.reduceat(weight, first[:-1]), first, row, weight,
+        terms, np.searchsorted(at[key], np.arange(len(terms) + 1)), row[key], weight[key], least, first, row, weight,
         np.searchsorted(at[edge], np.arange(len(terms) + 1)), row[edge] // BLOCK, np.maximum.reduceat(weight, edge),
         [i for i, _ in items], questions, answers, int(size.max()),
     )
@@ -112,7 +125,22 @@ def retrieve(index: Index, terms: np.ndarray, threshold: float) -> list[tuple[in
     return [(int(i), float(score[i])) for i in np.flatnonzero(score >= threshold - 1e-9)]
 
 
-def leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8) -> DataFrame:
+def promising(index: Index, place: np.ndarray, term: np.ndarray, step: int) -> np.ndarray:
+    """Passages that hold enough of some item's weightiest terms.
+
+    Passage i covers the words of steps i to i + PARTS, so each item lies whole in one of them.
+    """
+    count = index.key_first[term + 1] - index.key_first[term]
+    posting = gather(index.key_first[term], count)
+    item = np.repeat(index.key_item[posting], PARTS + 1)
+    passage = (np.repeat(place, count) // step)[:, None] - np.arange(PARTS + 1)
+    pair, inverse = np.unique((passage.ravel() + PARTS) * len(index.ids) + item, return_inverse=True)
+    total = np.bincount(inverse, np.repeat(index.key_weight[posting], PARTS + 1), len(pair))
+    good = total >= index.key_least[pair % len(index.ids)] - 1e-9
+    return np.unique(pair[good] // len(index.ids)) - PARTS
+
+
+def leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overlap: float = 0.8) -> DataFrame:
     """Find the test items that each text contains.
 
     ``items`` has ``item_id`` and ``text``. A passage's BM25 score for an item
@@ -133,7 +161,7 @@ def leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: fl
     found = None
     for shard in range(shards):
         some = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).orderBy("item_id", "text")
-        matched = _search(texts, build([tuple(row) for row in some.collect()]), threshold, overlap)
+        matched = _search(texts, build([tuple(row) for row in some.collect()], threshold), threshold, overlap)
         found = matched if found is None else found.union(matched)
     return found.groupBy("doc_id", "item_id").agg(
         *(F.max(name).alias(name) for name in ("score", "question_overlap", "answer_overlap"))
@@ -152,16 +180,10 @@ def _search(texts: DataFrame, index: Index | None, threshold: float, overlap: fl
             ids, rows = batch.column("doc_id").to_pylist(), []
             at = np.minimum(np.searchsorted(index.terms, found.hash), len(index.terms) - 1)
             known = index.terms[at] == found.hash
-            most = np.where(known, index.most[at], 0.0)
-            # A passage is PARTS + 1 steps long, so each item lies whole in one of them.
             step = -(-index.longest // PARTS)
-            sums = np.concatenate(([0.0], np.cumsum(most)))
-            begin = np.arange(0, len(most), step)
-            end = np.minimum(begin + (PARTS + 1) * step, len(most))
-            for a, b in zip(*(x[sums[end] - sums[begin] >= threshold - 1e-6] for x in (begin, end)), strict=True):
+            for passage in promising(index, np.flatnonzero(known), at[known], step):
+                a, b = max(0, passage * step), min((passage + PARTS + 1) * step, len(at))
                 terms = np.unique(at[a:b][known[a:b]])
-                if index.most[terms].sum() < threshold - 1e-9:
-                    continue
                 for item, score in retrieve(index, terms, threshold):
                     near = slice(max(0, a - index.longest), b + index.longest)
                     for row in np.unique(found.row[a:b]):
