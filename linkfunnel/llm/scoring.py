@@ -23,6 +23,8 @@ from linkfunnel.llm.storage import stored
 from linkfunnel.llm.words import CHUNK_BYTES, chunks, text_bytes, words
 
 DEPTH = 4
+# Each block gets its own copy of the model's entries, so blocks are as large as a task's memory easily holds.
+BLOCK_BYTES = 16 << 20
 END_WORD = np.int64(-1)
 SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
@@ -119,7 +121,8 @@ def score(docs: DataFrame, train: Column) -> DataFrame:
     condition means held out. Repeated rows are scored and counted each on
     their own; other columns are ignored.
     """
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = n_bytes // BLOCK_BYTES + 1
     held_out = ~F.coalesce(train, F.lit(False))
     dealt = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
