@@ -4,8 +4,9 @@ A line's tokens are its distinct 5-word shingles, ordered from rare to common.
 Two lines whose sets have a Jaccard similarity of t share one of their first
 ``n - ceil(t * n) + 1`` tokens (prefix filter), have similar sizes (length
 filter), and enough tokens left after the first shared one (positional
-filter). Pairs that pass are compared in full. Any fixed token order gives the
-same result, so rarity is estimated on a few texts only.
+filter). Pairs that pass are compared in full. Tokens are counted over all
+texts, in a table of fixed size whose slots several tokens share; any fixed
+order gives the same result.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from linkfunnel.llm.storage import stored
 from linkfunnel.llm.tokens import gather
 from linkfunnel.llm.words import Words, chunks, mix, shingles, text_bytes, words
 
-RARITY_TEXTS = 2000
+SLOT_BITS = 17
 LINE_SCHEMA = "doc_id long, line int, line_set long, size int, prefix array<long>"
 
 
@@ -56,16 +57,31 @@ def prefix_size(size: np.ndarray, percent: int) -> np.ndarray:
     return size + (-percent * size) // 100 + 1
 
 
-def common_tokens(docs: DataFrame, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that occur repeatedly in a few texts, and how often: an estimate of what is common."""
-    texts = pa.array([row["text"] for row in docs.select("text").limit(RARITY_TEXTS).collect()], pa.string())
-    found, count = np.unique(line_sets(texts, min_words)[2], return_counts=True)
-    return found[count > 1], count[count > 1]
+def slot(h: np.ndarray) -> np.ndarray:
+    """The place of each shingle in the table of counts."""
+    return (h >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def token_counts(docs: DataFrame, min_words: int) -> np.ndarray:
+    """How often the shingles of each slot occur in the lines of all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in chunks(batches):
+            total += np.bincount(slot(line_sets(batch.column("text"), min_words)[2]), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["slot", "n"])
+
+    # One row per slot at most, whatever the number of texts.
+    counted = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    return counts
 
 
 def sign_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
     """Each long enough line with the key of its token set, its size and its first tokens by rarity."""
-    common, often = common_tokens(docs, min_words)
+    counts = token_counts(docs, min_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -74,10 +90,8 @@ def sign_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
             total = np.concatenate(([np.uint64(0)], np.cumsum(mix(h), dtype=np.uint64)))
             key = mix(total[offsets[1:]] - total[offsets[:-1]] + size.astype(np.uint64))
             line = np.repeat(np.arange(len(size)), size)
-            at = np.minimum(np.searchsorted(common, h), max(len(common) - 1, 0))
-            rank = np.where(common[at] == h, often[at], 0) if len(common) else np.zeros(len(h), int)
-            # Hashes are in order already; only lines with common tokens change.
-            h = h[np.lexsort((rank, line))] if rank.any() else h
+            # Hashes are in order already, which settles ties.
+            h = h[np.lexsort((counts[slot(h)], line))]
             taken = prefix_size(size, percent)
             prefix = pa.ListArray.from_arrays(
                 pa.array(np.append(0, np.cumsum(taken)), pa.int32()), pa.array(h[gather(offsets[:-1], taken)].view(np.int64))
