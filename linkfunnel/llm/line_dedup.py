@@ -52,6 +52,12 @@ def line_sets(column: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     return row[lines], number[lines], h, np.append(first, len(h))
 
 
+def set_keys(h: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One number for each set of shingles, the same for equal sets."""
+    total = np.concatenate(([np.uint64(0)], np.cumsum(mix(h), dtype=np.uint64)))
+    return mix(total[offsets[1:]] - total[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
+
+
 def prefix_size(size: np.ndarray, percent: int) -> np.ndarray:
     """How many of a set's first tokens must be looked at to find every similar set."""
     return size + (-percent * size) // 100 + 1
@@ -62,13 +68,13 @@ def slot(h: np.ndarray) -> np.ndarray:
     return (h >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def token_counts(docs: DataFrame, min_words: int) -> np.ndarray:
-    """How often the shingles of each slot occur in the lines of all texts."""
+def token_counts(docs: DataFrame) -> np.ndarray:
+    """How often the shingles of each slot occur in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in chunks(batches):
-            total += np.bincount(slot(line_sets(batch.column("text"), min_words)[2]), minlength=len(total))
+            total += np.bincount(slot(shingles(words(*text_bytes(batch.column("text")), lower=True), WIDTH)[1]), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["slot", "n"])
 
@@ -81,14 +87,13 @@ def token_counts(docs: DataFrame, min_words: int) -> np.ndarray:
 
 def sign_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
     """Each long enough line with the key of its token set, its size and its first tokens by rarity."""
-    counts = token_counts(docs, min_words)
+    counts = token_counts(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             row, number, h, offsets = line_sets(batch.column("text"), min_words)
             size = np.diff(offsets)
-            total = np.concatenate(([np.uint64(0)], np.cumsum(mix(h), dtype=np.uint64)))
-            key = mix(total[offsets[1:]] - total[offsets[:-1]] + size.astype(np.uint64))
+            key = set_keys(h, offsets)
             line = np.repeat(np.arange(len(size)), size)
             # Hashes are in order already, which settles ties.
             h = h[np.lexsort((counts[slot(h)], line))]
@@ -100,7 +105,7 @@ def sign_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
                 [
                     batch.column("doc_id").take(pa.array(row)),
                     pa.array(number, pa.int32()),
-                    pa.array(key.view(np.int64)),
+                    pa.array(key),
                     pa.array(size, pa.int32()),
                     prefix,
                 ],
@@ -150,10 +155,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8) -> Da
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            _, _, h, offsets = line_sets(batch.column("text"), 1)
+            row, _, h, offsets = line_sets(batch.column("text"), 1)
             raw = h.astype("<u8").tobytes()
             sets = [raw[8 * a : 8 * b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("line_set"), pa.array(sets, pa.binary())], ["line_set", "shingles"])
+            places = [batch.column(name).take(pa.array(row)) for name in ("line_set", "doc_id", "line")]
+            found = pa.RecordBatch.from_arrays([*places, pa.array(sets, pa.binary())], ["line_set", "doc_id", "line", "shingles"])
+            # Another text with the same id has another line there.
+            yield found.filter(pa.array(set_keys(h, offsets) == places[0].to_numpy()))
 
     lines = stored(sign_lines(docs.where("doc_id is not null"), percent, min_words), "lines")
     place = F.struct("doc_id", "line")
@@ -162,14 +170,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8) -> Da
     ends = pairs.select(F.explode(F.array("a", "b")).alias("line_set")).distinct().join(first, "line_set")
     ends = stored(ends.select("line_set", "first.*"), "line-places")
     texts = split_by_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ends)[0].join(ends, "doc_id")
-    texts = texts.select("line_set", F.element_at(F.split("text", "\n"), F.col("line") + 1).alias("text"))
-    sets = stored(texts.dropDuplicates(["line_set"]).mapInArrow(hashed, "line_set long, shingles binary"), "line-shingles")
-    sets = sets.join(first, "line_set")
-    left = sets.select(F.col("line_set").alias("a"), F.col("shingles").alias("left"), F.col("first").alias("first_a"))
-    right = sets.select(F.col("line_set").alias("b"), F.col("shingles").alias("right"), F.col("first").alias("first_b"))
-    later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line_set")
-    alike = similar_sets(pairs.join(left, "a").join(right, "b"), percent).join(left.drop("left"), "a").join(right.drop("right"), "b")
-    later = alike.select(later).distinct().withColumn("later", F.lit(True))
+    texts = texts.select("line_set", "doc_id", "line", F.get(F.split("text", "\n"), "line").alias("text"))
+    sets = stored(texts.mapInArrow(hashed, "line_set long, doc_id long, line int, shingles binary"), "line-shingles")
+    left = sets.select(F.col("line_set").alias("a"), F.col("shingles").alias("left"), place.alias("first_a"))
+    right = sets.select(F.col("line_set").alias("b"), F.col("shingles").alias("right"), place.alias("first_b"))
+    # From here on a is the earlier line of each pair.
+    swapped = F.col("first_a") > F.col("first_b")
+    ends_of_pair = [F.when(swapped, F.col(x)).otherwise(F.col(y)).alias(y) for x, y in (("b", "a"), ("a", "b"))]
+    ordered = pairs.join(left, "a").join(right, "b").select(*ends_of_pair, "left", "right")
+    later = similar_sets(ordered, percent).select(F.col("b").alias("line_set")).distinct().withColumn("later", F.lit(True))
     again = first.join(later, "line_set", "left").where("n > 1 or later")
     found = lines.select("doc_id", "line", "line_set").join(again, "line_set")
     return found.where(F.col("later") | (place != F.col("first"))).select("doc_id", "line").distinct()

@@ -172,6 +172,15 @@ def test_repeated_lines_match_all_pairs(docs, texts, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_with_one_id_for_two_texts(spark):
+    rng = random.Random(11)
+    line = prose(rng, 40)
+    near = line.rsplit(" ", 1)[0] + " changed"
+    rows = [(1, f"{prose(rng, 9)}\n{prose(rng, 9)}\n{line}"), (1, "short"), (2, near)]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in got) == sorted([rows[0][1], "short", ""])
+
+
 def test_benchmark_items_are_found(spark, docs, texts, empty):
     rng = random.Random(9)
     item = texts[20][:150].rsplit(" ", 1)[0]
