@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkfunnel.llm.membership import split_by_keys
@@ -115,70 +115,89 @@ def sign_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, LINE_SCHEMA)
 
 
-def candidate_sets(lines: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different token sets that share a prefix token and pass the length and positional filters."""
+def shared_tokens(lines: DataFrame) -> DataFrame:
+    """The prefix tokens that several different token sets have, once for each set."""
     tokens = lines.select(F.posexplode("prefix").alias("at", "token"), "line_set", "size")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("token", "line_set", "size", "at")
-        held = [[batch.column(name).to_numpy() for name in names] for batch in batches]
+        held = list(batches)
         if not held:
             return
-        token, line_set, size, at = (np.concatenate(column) for column in zip(*held, strict=True))
+        held = pa.Table.from_batches(held)
+        token, line_set = held["token"].to_numpy(), held["line_set"].to_numpy()
         order = np.lexsort((line_set, token))
-        order = order[np.concatenate(([True], (np.diff(token[order]) != 0) | (np.diff(line_set[order]) != 0)))[: len(order)]]
-        token, line_set, size, at = token[order], line_set[order], size[order], at[order]
-        # Each pass compares every set with the one ``step`` places on, while any token has that many.
-        left = np.arange(len(token))
-        step = 0
-        while len(left):
-            step += 1
-            left = left[left + step < len(token)]
-            left = left[token[left] == token[left + step]]
-            right = left + step
-            n, m = size[left].astype(np.int64), size[right].astype(np.int64)
-            shared = 1 + np.minimum(n - at[left], m - at[right]) - 1
-            good = 100 * shared >= percent * (n + m - shared)
-            if good.any():
-                a, b = line_set[left[good]], line_set[right[good]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    return tokens.repartition("token").mapInArrow(meet, "a long, b long").distinct()
+        token, line_set = token[order], line_set[order]
+        same = token[1:] == token[:-1]
+        new = np.append(True, ~same | (line_set[1:] != line_set[:-1]))[: len(order)]
+        order, token = order[new], token[new]
+        same = token[1:] == token[:-1]
+        shared = np.append(False, same) | np.append(same, False)
+        yield from held.take(pa.array(order[shared[: len(order)]])).to_batches(1 << 16)
 
+    return tokens.repartition("token").mapInArrow(meet, "at int, token long, line_set long, size int")
 
-def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8) -> DataFrame:
-    """Lines to remove, as ``(doc_id, line)``: those that are similar to an earlier line.
 
-    Lines are in order of ``doc_id`` and their number in the text (from 0).
-    Lines under ``min_words`` words are never removed.
-    """
+def may_be_similar(percent: int) -> Column:
+    """The length and positional filters for sets ``a`` and ``b`` that meet in a token."""
+    common = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    return 100 * common >= percent * (F.col("a.size") + F.col("b.size") - common)
+
+
+def line_shingles(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The shingles of the lines at ``places (line_set, doc_id, line)``, as ``(line_set, shingles)``."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             row, _, h, offsets = line_sets(batch.column("text"), 1)
             raw = h.astype("<u8").tobytes()
             sets = [raw[8 * a : 8 * b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-            places = [batch.column(name).take(pa.array(row)) for name in ("line_set", "doc_id", "line")]
-            found = pa.RecordBatch.from_arrays([*places, pa.array(sets, pa.binary())], ["line_set", "doc_id", "line", "shingles"])
+            key = batch.column("line_set").take(pa.array(row))
+            found = pa.RecordBatch.from_arrays([key, pa.array(sets, pa.binary())], ["line_set", "shingles"])
             # Another text with the same id has another line there.
-            yield found.filter(pa.array(set_keys(h, offsets) == places[0].to_numpy()))
+            yield found.filter(pa.array(set_keys(h, offsets) == key.to_numpy()))
+
+    texts = split_by_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), places)[0].join(places, "doc_id")
+    return texts.select("line_set", F.get(F.split("text", "\n"), "line").alias("text")).mapInArrow(hashed, "line_set long, shingles binary")
+
+
+def later_sets(docs: DataFrame, lines: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """Token sets (``line_set``) that are similar to another one whose first line comes earlier.
 
+    One earlier partner is enough, so each set is first compared with the
+    earliest set of each of its tokens. Only sets without a match there are
+    compared with all earlier sets that share a token. A large group of near
+    copies thus costs about one comparison for each member.
+    """
+    members = stored(shared_tokens(lines).join(first.select("line_set", "first"), "line_set"), "line-tokens")
+    earliest = members.groupBy("token").agg(F.min(F.struct("first", "line_set", "size", "at")).alias("_")).select("token", "_.*")
+    earlier = (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first")) & may_be_similar(percent)
+    pair = [F.col("a.line_set").alias("a"), F.col("b.line_set").alias("b")]
+    near = stored(members.alias("b").join(earliest.alias("a"), earlier).select(pair).distinct(), "line-pairs")
+    places = stored(members.select("line_set", "first.*").distinct(), "line-places")
+    sets = stored(line_shingles(docs, places), "line-shingles")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        left = sets.select(F.col("line_set").alias("a"), F.col("shingles").alias("left"))
+        right = sets.select(F.col("line_set").alias("b"), F.col("shingles").alias("right"))
+        found = similar_sets(pairs.join(left, "a").join(right, "b"), percent)
+        return stored(found.select(F.col("b").alias("line_set")).distinct(), "later-lines")
+
+    matched = similar(near)
+    alone = members.join(matched, "line_set", "left_anti")
+    rest = alone.alias("b").join(members.alias("a"), earlier).select(pair).distinct().join(near, ["a", "b"], "left_anti")
+    return matched.union(similar(rest))
+
+
+def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8) -> DataFrame:
+    """Lines to remove, as ``(doc_id, line)``: those that are similar to an earlier line.
+
+    Lines are in order of ``doc_id`` and their number in the text (from 0).
+    Lines under ``min_words`` words are never removed.
+    """
     lines = stored(sign_lines(docs.where("doc_id is not null"), percent, min_words), "lines")
     place = F.struct("doc_id", "line")
     first = stored(lines.groupBy("line_set").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-sets")
-    pairs = stored(candidate_sets(lines, percent), "line-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("line_set")).distinct().join(first, "line_set")
-    ends = stored(ends.select("line_set", "first.*"), "line-places")
-    texts = split_by_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ends)[0].join(ends, "doc_id")
-    texts = texts.select("line_set", "doc_id", "line", F.get(F.split("text", "\n"), "line").alias("text"))
-    sets = stored(texts.mapInArrow(hashed, "line_set long, doc_id long, line int, shingles binary"), "line-shingles")
-    left = sets.select(F.col("line_set").alias("a"), F.col("shingles").alias("left"), place.alias("first_a"))
-    right = sets.select(F.col("line_set").alias("b"), F.col("shingles").alias("right"), place.alias("first_b"))
-    # From here on a is the earlier line of each pair.
-    swapped = F.col("first_a") > F.col("first_b")
-    ends_of_pair = [F.when(swapped, F.col(x)).otherwise(F.col(y)).alias(y) for x, y in (("b", "a"), ("a", "b"))]
-    ordered = pairs.join(left, "a").join(right, "b").select(*ends_of_pair, "left", "right")
-    later = similar_sets(ordered, percent).select(F.col("b").alias("line_set")).distinct().withColumn("later", F.lit(True))
+    later = later_sets(docs, lines, first, percent).withColumn("later", F.lit(True))
     again = first.join(later, "line_set", "left").where("n > 1 or later")
     found = lines.select("doc_id", "line", "line_set").join(again, "line_set")
     return found.where(F.col("later") | (place != F.col("first"))).select("doc_id", "line").distinct()
