@@ -86,18 +86,26 @@ def token_counts(docs: DataFrame) -> np.ndarray:
 
 
 def sign_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
-    """Each long enough line with the key of its token set, its size and its first tokens by rarity."""
+    """Each long enough line with the key of its token set, its size and its first tokens by rarity.
+
+    Where a task meets the same set again, it leaves the tokens out.
+    """
     counts = token_counts(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
         for batch in chunks(batches):
             row, number, h, offsets = line_sets(batch.column("text"), min_words)
             size = np.diff(offsets)
             key = set_keys(h, offsets)
+            new = np.zeros(len(key), bool)
+            new[np.unique(key, return_index=True)[1]] = True
+            new &= np.array([k not in met for k in key.tolist()], bool)
+            met.update(key[new].tolist())
             line = np.repeat(np.arange(len(size)), size)
             # Hashes are in order already, which settles ties.
             h = h[np.lexsort((counts[slot(h)], line))]
-            taken = prefix_size(size, percent)
+            taken = np.where(new, prefix_size(size, percent), 0)
             prefix = pa.ListArray.from_arrays(
                 pa.array(np.append(0, np.cumsum(taken)), pa.int32()), pa.array(h[gather(offsets[:-1], taken)].view(np.int64))
             )
@@ -117,7 +125,7 @@ def sign_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
 
 def shared_tokens(lines: DataFrame) -> DataFrame:
     """The prefix tokens that several different token sets have, once for each set."""
-    tokens = lines.select(F.posexplode("prefix").alias("at", "token"), "line_set", "size")
+    tokens = lines.select(F.posexplode("prefix").alias("at", "token"), "line_set")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -134,7 +142,7 @@ def shared_tokens(lines: DataFrame) -> DataFrame:
         shared = np.append(False, same) | np.append(same, False)
         yield from held.take(pa.array(order[shared[: len(order)]])).to_batches(1 << 16)
 
-    return tokens.repartition("token").mapInArrow(meet, "at int, token long, line_set long, size int")
+    return tokens.repartition("token").mapInArrow(meet, "at int, token long, line_set long")
 
 
 def may_be_similar(percent: int) -> Column:
@@ -168,7 +176,7 @@ def later_sets(docs: DataFrame, lines: DataFrame, first: DataFrame, percent: int
     compared with all earlier sets that share a token. A large group of near
     copies thus costs about one comparison for each member.
     """
-    members = stored(shared_tokens(lines).join(first.select("line_set", "first"), "line_set"), "line-tokens")
+    members = stored(shared_tokens(lines).join(first.drop("n"), "line_set"), "line-tokens")
     earliest = members.groupBy("token").agg(F.min(F.struct("first", "line_set", "size", "at")).alias("_")).select("token", "_.*")
     earlier = (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first")) & may_be_similar(percent)
     pair = [F.col("a.line_set").alias("a"), F.col("b.line_set").alias("b")]
@@ -196,7 +204,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8) -> Da
     """
     lines = stored(sign_lines(docs.where("doc_id is not null"), percent, min_words), "lines")
     place = F.struct("doc_id", "line")
-    first = stored(lines.groupBy("line_set").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-sets")
+    first = stored(lines.groupBy("line_set").agg(F.min(place).alias("first"), F.first("size").alias("size"), F.count("*").alias("n")), "line-sets")
     later = later_sets(docs, lines, first, percent).withColumn("later", F.lit(True))
     again = first.join(later, "line_set", "left").where("n > 1 or later")
     found = lines.select("doc_id", "line", "line_set").join(again, "line_set")
