@@ -164,8 +164,12 @@ def line_shingles(docs: DataFrame, places: DataFrame) -> DataFrame:
             # Another text with the same id has another line there.
             yield found.filter(pa.array(set_keys(h, offsets) == key.to_numpy()))
 
-    texts = split_by_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), places)[0].join(places, "doc_id")
-    return texts.select("line_set", F.get(F.split("text", "\n"), "line").alias("text")).mapInArrow(hashed, "line_set long, shingles binary")
+    # Single lines are joined, not whole texts, under one number for text and line.
+    number = F.xxhash64("doc_id", "line").alias("doc_id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    places = places.select(number, "line_set")
+    texts = split_by_keys(texts.select(number, "text"), places)[0].join(places, "doc_id")
+    return texts.select("line_set", "text").mapInArrow(hashed, "line_set long, shingles binary")
 
 
 def later_sets(docs: DataFrame, lines: DataFrame, first: DataFrame, percent: int) -> DataFrame:
@@ -185,15 +189,15 @@ def later_sets(docs: DataFrame, lines: DataFrame, first: DataFrame, percent: int
     sets = stored(line_shingles(docs, places), "line-shingles")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("line_set").alias("a"), F.col("shingles").alias("left"))
-        right = sets.select(F.col("line_set").alias("b"), F.col("shingles").alias("right"))
+        ends = [split_by_keys(sets.withColumnRenamed("line_set", "doc_id"), pairs.select(F.col(x).alias("doc_id")))[0] for x in "ab"]
+        left, right = (end.select(F.col("doc_id").alias(x), F.col("shingles").alias(y)) for end, x, y in zip(ends, "ab", ("left", "right"), strict=True))
         found = similar_sets(pairs.join(left, "a").join(right, "b"), percent)
         return stored(found.select(F.col("b").alias("line_set")).distinct(), "later-lines")
 
     matched = similar(near)
     alone = members.join(matched, "line_set", "left_anti")
     rest = alone.alias("b").join(members.alias("a"), earlier).select(pair).distinct().join(near, ["a", "b"], "left_anti")
-    return matched.union(similar(rest))
+    return matched.union(similar(stored(rest, "line-pairs")))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8) -> DataFrame:
