@@ -15,16 +15,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfunnel.llm.membership import split_by_keys
 from linkfunnel.llm.near_duplicates import WIDTH, similar_sets
+from linkfunnel.llm.prefix_filter import SLOT_BITS, may_be_similar, prefix_size, slot, slot_totals
 from linkfunnel.llm.storage import stored
 from linkfunnel.llm.tokens import gather
 from linkfunnel.llm.words import Words, chunks, mix, shingles, text_bytes, words
 
-SLOT_BITS = 17
 LINE_SCHEMA = "doc_id long, line int, line_set long, size int, prefix array<long>"
 
 
@@ -58,16 +58,6 @@ def set_keys(h: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(total[offsets[1:]] - total[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def prefix_size(size: np.ndarray, percent: int) -> np.ndarray:
-    """How many of a set's first tokens must be looked at to find every similar set."""
-    return size + (-percent * size) // 100 + 1
-
-
-def slot(h: np.ndarray) -> np.ndarray:
-    """The place of each shingle in the table of counts."""
-    return (h >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def token_counts(docs: DataFrame) -> np.ndarray:
     """How often the shingles of each slot occur in all texts."""
 
@@ -78,11 +68,7 @@ def token_counts(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["slot", "n"])
 
-    # One row per slot at most, whatever the number of texts.
-    counted = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
-    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
-    return counts
+    return slot_totals(docs.select("text").mapInArrow(count, "slot int, n long"))
 
 
 def sign_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
@@ -145,12 +131,6 @@ def shared_tokens(lines: DataFrame) -> DataFrame:
     return tokens.repartition("token").mapInArrow(meet, "at int, token long, line_set long")
 
 
-def may_be_similar(percent: int) -> Column:
-    """The length and positional filters for sets ``a`` and ``b`` that meet in a token."""
-    common = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    return 100 * common >= percent * (F.col("a.size") + F.col("b.size") - common)
-
-
 def line_shingles(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The shingles of the lines at ``places (line_set, doc_id, line)``, as ``(line_set, shingles)``."""
 

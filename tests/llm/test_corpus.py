@@ -75,6 +75,23 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_in_a_large_family_are_linked(spark):
+    # Made-up texts that share most of their words; only the two of a pair are near copies.
+    rng = random.Random(17)
+    shared = prose(rng, 430).split()
+    texts = {}
+    for pair in range(150):
+        own = prose(rng, 14).split()
+        for copy in (0, 1):
+            texts[2 * pair + copy] = " ".join([*shared, *own, *prose(rng, 32).split()])
+    sets = {i: word_sets(t) for i, t in texts.items()}
+    alike = {(a, b) for a in texts for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert alike == {(2 * pair + 1, 2 * pair) for pair in range(150)}
+    data = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(data).collect()}
+    assert got == {i: i - i % 2 for i in texts}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = components(edges.union(spark.createDataFrame([(100, 101)], "a long, b long")))
