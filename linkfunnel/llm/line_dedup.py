@@ -28,8 +28,8 @@ from linkfunnel.llm.words import Words, chunks, mix, shingles, text_bytes, words
 LINE_SCHEMA = "doc_id long, line int, line_set long, size int, prefix array<long>"
 
 
-def line_sets(column: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
-    """Row, number in its text, and the distinct shingles (with offsets) of each line of ``min_words`` words or more."""
+def line_sets(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, number in its text, and the distinct shingles (with offsets) of each line that has a word."""
     data, offsets = text_bytes(column)
     begins = np.zeros(len(data) + 1, bool)
     begins[1:] = data == 10
@@ -39,10 +39,7 @@ def line_sets(column: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     number = np.arange(len(start)) - np.searchsorted(row, row)
     found = words(data, offsets, lower=True)
     line = np.searchsorted(start, found.start, "right") - 1
-    count = np.bincount(line, minlength=len(start))
     line, h = shingles(Words(line, found.start, found.end, found.hash), WIDTH)
-    keep = count[line] >= min_words
-    line, h = line[keep], h[keep]
     order = np.lexsort((h, line))
     line, h = line[order], h[order]
     new = np.ones(len(line), bool)
@@ -71,8 +68,8 @@ def token_counts(docs: DataFrame) -> np.ndarray:
     return slot_totals(docs.select("text").mapInArrow(count, "slot int, n long"))
 
 
-def sign_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
-    """Each long enough line with the key of its token set, its size and its first tokens by rarity.
+def sign_lines(docs: DataFrame, percent: int) -> DataFrame:
+    """Each line that has a word, with the key of its token set, its size and its first tokens by rarity.
 
     Where a task meets the same set again, it leaves the tokens out.
     """
@@ -81,7 +78,7 @@ def sign_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in chunks(batches):
-            row, number, h, offsets = line_sets(batch.column("text"), min_words)
+            row, number, h, offsets = line_sets(batch.column("text"))
             size = np.diff(offsets)
             key = set_keys(h, offsets)
             new = np.zeros(len(key), bool)
@@ -136,7 +133,7 @@ def line_shingles(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            row, _, h, offsets = line_sets(batch.column("text"), 1)
+            row, _, h, offsets = line_sets(batch.column("text"))
             raw = h.astype("<u8").tobytes()
             sets = [raw[8 * a : 8 * b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
             key = batch.column("line_set").take(pa.array(row))
@@ -180,13 +177,14 @@ def later_sets(docs: DataFrame, lines: DataFrame, first: DataFrame, percent: int
     return matched.union(similar(stored(rest, "line-pairs")))
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to remove, as ``(doc_id, line)``: those that are similar to an earlier line.
 
     Lines are in order of ``doc_id`` and their number in the text (from 0).
-    Lines under ``min_words`` words are never removed.
+    A line under five words is a single shingle, so only its repeats are removed.
+    Lines without words are never removed.
     """
-    lines = stored(sign_lines(docs.where("doc_id is not null"), percent, min_words), "lines")
+    lines = stored(sign_lines(docs.where("doc_id is not null"), percent), "lines")
     place = F.struct("doc_id", "line")
     first = stored(lines.groupBy("line_set").agg(F.min(place).alias("first"), F.first("size").alias("size"), F.count("*").alias("n")), "line-sets")
     later = later_sets(docs, lines, first, percent).withColumn("later", F.lit(True))
@@ -195,7 +193,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8) -> Da
     return found.where(F.col("later") | (place != F.col("first"))).select("doc_id", "line").distinct()
 
 
-def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Remove from every text the lines that nearly repeat an earlier line of any text.
 
     All rows and columns stay; ``text`` loses the lines, and
@@ -204,7 +202,7 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int =
     rows with a null ``doc_id`` stay as they are. Rows that share a ``doc_id``
     lose the same line numbers.
     """
-    removed = repeated_lines(docs, percent, min_words).groupBy("doc_id").agg(F.collect_list("line").alias("_gone"))
+    removed = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_list("line").alias("_gone"))
     removed = stored(removed, "removed-lines")
     touched, others = split_by_keys(docs.drop("n_removed_lines"), removed)
     joined = touched.join(removed.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").cast("long") == F.col("_doc"), "left")

@@ -178,7 +178,7 @@ def test_repeated_lines_match_all_pairs(docs, texts, empty):
     for i, text in sorted(texts.items()):
         kept = []
         for line in (text or "").split("\n"):
-            own = word_sets(line) if len(WORD.findall(line)) >= 8 else set()
+            own = word_sets(line)
             hit = any(100 * len(own & s) >= 80 * len(own | s) for s in seen) if own else False
             if own:
                 seen.append(own)
@@ -198,6 +198,12 @@ def test_repeated_lines_with_one_id_for_two_texts(spark):
     assert sorted(r.text for r in got) == sorted([rows[0][1], "short", ""])
 
 
+def test_repeated_short_lines_are_removed(spark):
+    rows = [(1, "Read more\nfirst text\n\n"), (2, "second text\nread  more\n\n--"), (3, "Read more now\n--")]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "second text\n\n--", 3: "Read more now"}
+
+
 def test_benchmark_items_are_found(spark, docs, texts, empty):
     rng = random.Random(9)
     item = texts[20][:150].rsplit(" ", 1)[0]
