@@ -4,7 +4,8 @@ One model per language over the last three characters, learned from a bounded
 sample of labelled texts. All models share sorted arrays of n-gram hashes,
 with one column of probabilities per language. A text gets the language with
 the lowest cross-entropy per character; texts that no model explains about as
-well as its own language are rejected.
+well as its own language are rejected. The limit lies between the held texts'
+cross-entropy under their own language's model and under the others.
 """
 
 from __future__ import annotations
@@ -106,10 +107,27 @@ def fit(samples: dict[str, list[str]]) -> Model:
     # The score's sharpness is the one under which the held texts' own languages are most likely.
     choices = [0.5, 1, 2, 4, 8, 16, 32]
     likely = [np.log(np.maximum(posterior(entropy, a)[np.arange(len(held)), truth], 1e-12)).mean() for a in choices]
-    limit = float(np.quantile(own, 0.99) + 2 * (np.quantile(own, 0.99) - np.median(own)) + 1) if len(own) else np.inf
+    # Without the model of its own language, a held text is one in a language that was never learned.
+    others = entropy.copy()
+    others[np.arange(len(held)), truth] = np.inf
+    limit = rejection_limit(own, others.min(axis=1)[n > 20] if len(languages) > 1 else own[:0])
     return model._replace(sharpness=float(choices[int(np.argmax(likely))]), limit=limit)
 
 
+def rejection_limit(own: np.ndarray, foreign: np.ndarray) -> float:
+    """The highest cross-entropy to accept, from texts in a learned language (``own``) and other texts (``foreign``).
+
+    It is little above that of any text in a learned language, as a new
+    language may be closer to those than they are to each other, and at most
+    midway to the other texts.
+    """
+    if not len(own):
+        return np.inf
+    middle, most, nearly_all = np.quantile(own, [0.5, 0.9, 0.99])
+    limit = own.max() + most - middle
+    return float(min(limit, (nearly_all + np.quantile(foreign, 0.01)) / 2) if len(foreign) else limit)
+
+
 def posterior(entropy: np.ndarray, sharpness: float) -> np.ndarray:
     """Each language's share of belief, from the differences in cross-entropy."""
     weight = np.exp(-sharpness * (entropy - entropy.min(axis=1, keepdims=True)))

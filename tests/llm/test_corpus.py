@@ -225,6 +225,17 @@ def test_language_on_held_out_texts(spark, empty):
     assert language.identify(empty, F.lit(True)).count() == 0
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark):
+    rng = random.Random(8)
+    # Made-up languages with the same letters; each prefers four of them.
+    often = {"aa": "abcd", "bb": "efgh", "cc": "ijkl"}
+    say = {lang: "abcdefghijklmnop" + 4 * letters for lang, letters in often.items()}
+    rows = [(i, " ".join("".join(rng.choices(say[lang], k=6)) for _ in range(150)), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 40)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.accepted for r in language.identify(data, (F.col("doc_id") < 60) & (F.col("lang") != "cc")).collect()}
+    assert got == {i: lang != "cc" for i, _, lang in rows}
+
+
 def test_scores_count_words_and_prefer_seen_text(docs, texts, empty):
     got = {r.doc_id: r for r in scoring.score(docs, F.col("doc_id") % 7 != 2).collect()}
     assert got.keys() == texts.keys()
