@@ -32,8 +32,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    """Keep one document of each group of near copies, linked from a similarity of 80 %."""
+    copies = near_duplicates.near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return without_keys(docs, stored(copies, "copies"))
 
 

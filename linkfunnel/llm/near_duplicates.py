@@ -27,9 +27,8 @@ from linkfunnel.llm.tokens import gather
 from linkfunnel.llm.words import HASH_BITS, chunks, distinct_sets, mix, position_weights, shingles, text_bytes, words
 
 WIDTH = 5
-ROWS = 9
-BANDS = 42
-BINS = ROWS * BANDS
+BINS = 378
+MISSED = 2e-5
 EMPTY = np.uint64(2**63)
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -64,21 +63,30 @@ def signatures(h: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found.reshape(n, BINS)
 
 
-def sign(docs: DataFrame) -> DataFrame:
+def band_rows(percent: int) -> int:
+    """The most bins a band can have for sets of this similarity to share one, but for a chance of MISSED."""
+    fit = (n for n in range(1, BINS + 1) if BINS % n == 0 and (1 - (percent / 100) ** n) ** (BINS // n) < MISSED)
+    return max(fit, default=1)
+
+
+def sign(docs: DataFrame, percent: int) -> DataFrame:
     """Each document's number of shingles, a 128-bit key of its shingle set, and its band hashes."""
 
+    rows = band_rows(percent)
+    n_bands = BINS // rows
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = position_weights(ROWS)
+        weights = position_weights(rows)
         for batch in chunks(batches, size=1 << 20):
             h, offsets = shingle_sets(batch.column("text"))
             n = batch.num_rows
-            found = signatures(h, offsets).reshape(n, BANDS, ROWS)
-            bands = mix((found * weights).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+            found = signatures(h, offsets).reshape(n, n_bands, rows)
+            bands = mix((found * weights).sum(axis=2, dtype=np.uint64) + np.arange(n_bands, dtype=np.uint64))
             size = np.diff(offsets)
             total = [np.concatenate(([np.uint64(0)], np.cumsum(mix(h + np.uint64(salt)), dtype=np.uint64))) for salt in (1, 2)]
             keys = [(t[offsets[1:]] - t[offsets[:-1]]).view(np.int64) for t in total]
             listed = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum((size > 0) * BANDS))), pa.int32()),
+                pa.array(np.concatenate(([0], np.cumsum((size > 0) * n_bands))), pa.int32()),
                 pa.array(bands[size > 0].ravel().view(np.int64)),
             )
             yield pa.RecordBatch.from_arrays(
@@ -248,10 +256,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     null component. Other columns are ignored.
 
     Equal sets are merged first, so a group of copies costs one signature.
-    A pair at 85 % shares a bucket with a chance over 99.998 %, and every
-    similar pair that shares one is in one group.
+    A pair at ``percent`` shares a bucket with a chance over 99.998 %, and
+    every similar pair that shares one is in one group.
     """
-    signed = stored(sign(docs), "signatures")
+    signed = stored(sign(docs, percent), "signatures")
     full = signed.where("n_shingles > 0 and doc_id is not null")
     key = ["n_shingles", "set_a", "set_b"]
     first = stored(full.groupBy(*key).agg(F.min("doc_id").alias("node")), "distinct-sets")

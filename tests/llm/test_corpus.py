@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from linkfunnel.llm import decontaminate, language, licenses, line_dedup, near_duplicates, packing, personal_data, records, repetition, scoring
 from linkfunnel.llm.graph import components
 from linkfunnel.llm.membership import with_keys, without_keys
@@ -92,6 +93,24 @@ def test_near_copies_in_a_large_family_are_linked(spark):
     assert got == {i: i - i % 2 for i in texts}
 
 
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    rng = random.Random(23)
+    words = prose(rng, 300).split()
+    near = [f"changed{i}" if i % 50 == 20 else word for i, word in enumerate(words)]
+    texts = [" ".join(words), " ".join(near), prose(rng, 300)]
+    a, b = word_sets(texts[0]), word_sets(texts[1])
+    assert 80 * len(a | b) <= 100 * len(a & b) < 85 * len(a | b)
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_copies(spark, data, "").collect()} == {0, 2}
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_similar_texts_share_a_band(percent):
+    rows = near_duplicates.band_rows(percent)
+    assert near_duplicates.BINS % rows == 0
+    assert (1 - (percent / 100) ** rows) ** (near_duplicates.BINS // rows) < 2e-5
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = components(edges.union(spark.createDataFrame([(100, 101)], "a long, b long")))
