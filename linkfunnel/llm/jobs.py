@@ -8,6 +8,7 @@ Tokenizer files are looked up in the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from linkfunnel.llm import (
     decontaminate,
+    filter_audit,
     language,
     licenses,
     line_dedup,
+    manifest,
     near_duplicates,
     packing,
     personal_data,
+    quality,
     records,
     repetition,
     scoring,
@@ -105,3 +109,32 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that state a known license."""
     return licenses.scan(documents(spark, sf_dir))
+
+
+def tamper_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prove every document against the manifest of the corpus, after a third of the texts were put in lower case."""
+    docs = documents(spark, sf_dir)
+    values = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(fold(3) == 0, manifest.row_digest(*values, lowered)).alias("changed")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", manifest.row_digest(*values, F.col("text")).alias("leaf"), changed)
+    tree = manifest.build(rows, "lang", ["doc_id"], "leaf")
+    found = manifest.proofs(tree, tree.leaves, ["doc_id", "changed"]).withColumnRenamed("digest", "leaf")
+    folded_root = manifest.folded(F.col("path"), F.coalesce("changed", "leaf"))
+    proof = F.sha2(manifest.siblings(F.col("path")), 256)
+    checked = found.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), folded_root.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five text filters removes, in every order of them, per language."""
+    failed = filter_audit.failures(documents(spark, sf_dir))
+    counts = filter_audit.combinations(failed, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return filter_audit.interactions(counts)
+
+
+def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned from the labels of four of five folds."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scored = quality.score(documents(spark, sf_dir), labels, fold(5) != 0)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
