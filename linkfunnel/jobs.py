@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkfunnel.plans import activity, approx, audits, credentials, export, reports, retries
 from linkfunnel.plans import facts as fact_plans
 from linkfunnel.plans import suite
+from linkfunnel.plans.ingest import ExportStore
 from linkfunnel.session import output_dir
 from linkfunnel.sources.events import (
     EVENT_COLUMNS,
@@ -378,6 +379,13 @@ def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["summary"] + "_table")
 
 
+def ingest_export_files(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Load the new and changed files of ``folder`` into the event tables under ``store``; returns all loaded records."""
+    loaded = ExportStore(spark, store)
+    loaded.load(folder)
+    return loaded.records()
+
+
 # Approximate reports and streaks -----------------------------------------
 
 
