@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfunnel.plans import activity, approx, audits, credentials, export, reports, retries
+from linkfunnel.plans import activity, approx, audits, base, comparisons, credentials, export, reports, retries, risk
 from linkfunnel.plans import facts as fact_plans
 from linkfunnel.plans import suite
 from linkfunnel.plans.ingest import ExportStore
@@ -343,6 +343,35 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.lateness_profile(positioned)
 
 
+# Comparisons ----------------------------------------------------------------
+
+
+def connection_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of connections that outlast each hour, per data provider."""
+    return comparisons.connection_survival(_facts(spark, data_dir))
+
+
+def fcs_change_drivers(spark: SparkSession, data_dir: str, from_month: str = "2024-08", to_month: str = "2024-09") -> DataFrame:
+    """What each institution and provider cell adds to the change in success between two months."""
+    return comparisons.fcs_change_drivers(_facts(spark, data_dir), from_month, to_month)
+
+
+def provider_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difference in success between each two providers at the institutions that both serve."""
+    return comparisons.provider_head_to_head(_facts(spark, data_dir))
+
+
+def connected_base_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected credentials and users at the end of each day, per data provider."""
+    return base.connected_base_by_day(read_events(spark, data_dir))
+
+
+def quick_disconnect_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later connections with the chance of a quick drop that a model of the earlier ones gives them."""
+    facts = connection_facts(spark, data_dir)
+    return risk.quick_disconnect_risk(facts)
+
+
 # Export repair -------------------------------------------------------------
 
 
