@@ -34,3 +34,8 @@ def folded_name(name: Column) -> Column:
     number is bounded by the institution catalogue.
     """
     return _fold_udf()(name)
+
+
+def letters_and_digits(folded: Column) -> Column:
+    """A folded name without anything but letters and digits; NULL if nothing is left."""
+    return F.nullif(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", ""), F.lit(""))

@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and the folder holding the tables.
 
 The folder holds ``selected_events.parquet``, ``created_events.parquet``,
-``disconnected_events.parquet`` and ``export_lines.parquet``. Each job reads
+``disconnected_events.parquet``, ``export_lines.parquet`` and
+``institution_listings.parquet``. Each job reads
 what it needs and returns its result as a DataFrame; jobs whose purpose is
 to store tables also write them under the session's shared folder.
 """
@@ -13,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfunnel.plans import activity, approx, audits, base, comparisons, credentials, export, reports, retries, risk
+from linkfunnel.plans import activity, approx, audits, base, comparisons, credentials, entities, export, reports, retries, risk
 from linkfunnel.plans import facts as fact_plans
 from linkfunnel.plans import suite
 from linkfunnel.plans.ingest import ExportStore
@@ -372,6 +373,19 @@ def quick_disconnect_risk_model(spark: SparkSession, data_dir: str) -> DataFrame
     return risk.quick_disconnect_risk(facts)
 
 
+# Institutions ---------------------------------------------------------------
+
+
+def institution_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue listing with the institution it belongs to."""
+    return entities.institution_entities(spark.read.parquet(os.path.join(data_dir, "institution_listings.parquet")))
+
+
+def untried_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers that list an institution with connections but through which nobody has tried it."""
+    return entities.untried_providers(institution_entity_resolution(spark, data_dir), read_events(spark, data_dir), _facts(spark, data_dir))
+
+
 # Export repair -------------------------------------------------------------
 
 

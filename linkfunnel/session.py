@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: plain UTC clock, AQE for runtime re-planning
 # (coalescing, skew splits, broadcast conversion by measured size).
@@ -59,3 +60,10 @@ def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(shared_root(spark), job, digest)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to an unused place in the shared folder and read it back, so that it is worked out only once."""
+    path = os.path.join(shared_root(df.sparkSession), "staged", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
