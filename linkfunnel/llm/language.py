@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from linkfunnel.llm.membership import numbered
 from linkfunnel.llm.words import chunks, mix, position_weights
 
 ORDER = 4
@@ -213,8 +214,11 @@ def in_known_language(docs: DataFrame, train: Column, per_language: int = 200, m
         return docs
     model = docs.sparkSession.sparkContext.broadcast(fit(samples))
 
+    names = docs.columns
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, size=1 << 20):
-            yield batch.filter(pa.array(judge(model.value, batch.column("text").to_pylist())[-1]))
+            kept = batch.filter(pa.array(judge(model.value, batch.column("text").to_pylist())[-1]))
+            yield pa.RecordBatch.from_arrays(kept.columns, names)
 
-    return docs.mapInArrow(keep, docs.schema)
+    return numbered(docs).mapInArrow(keep, docs.schema)

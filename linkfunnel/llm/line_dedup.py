@@ -17,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from linkfunnel.llm.membership import split_by_keys
+from linkfunnel.llm.membership import numbered, own, split_by_keys, unused
 from linkfunnel.llm.near_duplicates import WIDTH, similar_sets
 from linkfunnel.llm.prefix_filter import SLOT_BITS, may_be_similar, prefix_size, slot, slot_totals
-from linkfunnel.llm.storage import stored
+from linkfunnel.llm.storage import settled, stored
 from linkfunnel.llm.tokens import gather
 from linkfunnel.llm.words import Words, chunks, mix, shingles, text_bytes, words
 
@@ -202,12 +203,26 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     rows with a null ``doc_id`` stay as they are. Rows that share a ``doc_id``
     lose the same line numbers.
     """
-    removed = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_list("line").alias("_gone"))
-    removed = stored(removed, "removed-lines")
-    touched, others = split_by_keys(docs.drop("n_removed_lines"), removed)
-    joined = touched.join(removed.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").cast("long") == F.col("_doc"), "left")
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    count = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone"))
-    cleaned = joined.withColumns({"text": text, "n_removed_lines": count}).drop("_gone", "_doc")
-    return cleaned.union(others.withColumn("n_removed_lines", F.lit(0)))
+    gone, key = unused(docs, "gone"), unused(docs, "key")
+    build = lambda: repeated_lines(docs, percent).groupBy(F.col("doc_id").alias(key)).agg(F.sort_array(F.collect_list("line")).alias(gone))
+    removed = settled("removed-lines", build)
+    docs = docs.select([column for column, name in zip(own(docs), docs.columns, strict=True) if name != "n_removed_lines"])
+    touched, others = split_by_keys(docs, removed.select(F.col(key).alias("doc_id")))
+    joined = touched.join(removed, F.col("doc_id").cast("long") == F.col(key), "left").drop(key)
+    names = docs.columns
+    place = names.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            texts, count = batch.column(place).to_pylist(), np.zeros(batch.num_rows, np.int32)
+            for i, lines in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+                if lines and texts[i] is not None:
+                    before, dropped = texts[i].split("\n"), set(lines)
+                    left = [line for k, line in enumerate(before) if k not in dropped]
+                    texts[i], count[i] = "\n".join(left), len(before) - len(left)
+            columns = [*batch.columns[:-1], pa.array(count)]
+            columns[place] = pa.array(texts, batch.column(place).type)
+            yield pa.RecordBatch.from_arrays(columns, [*names, "n_removed_lines"])
+
+    schema = T.StructType([*docs.schema.fields, T.StructField("n_removed_lines", T.IntegerType())])
+    return numbered(joined).mapInArrow(cut, schema).union(others.withColumn("n_removed_lines", F.lit(0)))

@@ -217,6 +217,38 @@ def test_repeated_lines_with_one_id_for_two_texts(spark):
     assert sorted(r.text for r in got) == sorted([rows[0][1], "short", ""])
 
 
+def test_repeated_lines_among_many_and_odd_column_names(spark):
+    # Made-up texts: thousands of repeated lines in one, and columns named like those used inside or with a dot.
+    lines = [f"{i} repeated line" for i in range(20_000)]
+    rows = [(1, "\n".join(lines), 1, 2, 3, 4, 5), (2, "\n".join([*lines, "new line"]), 1, 2, 3, 4, 5), (None, "new line", 1, 2, 3, 4, 5), (3, None, 1, 2, 3, 4, 5)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, gone int, word int, bits int, key int, `a.b` int")
+    got = line_dedup.without_repeated_lines(data)
+    assert got.columns == [*data.columns, "n_removed_lines"]
+    want = [(*rows[0], 0), (2, "new line", 1, 2, 3, 4, 5, 20_000), (*rows[2], 0), (*rows[3], 0)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert corpus_pipeline.repeated_lines(spark, data, "").columns == data.columns
+    assert corpus_pipeline.near_copies(spark, data, "").columns == data.columns
+
+
+def test_pipeline_on_odd_rows(spark, tmp_path):
+    """Null, repeated and empty texts, and a table without rows, pass all stages."""
+    rng = random.Random(4)
+    # Made-up texts in two made-up languages.
+    say = {"aa": "abcdefghijkl", "bb": "mnopqrstuvwx"}
+    line = lambda lang: " ".join("".join(rng.choices(say[lang], k=rng.randint(2, 7))) for _ in range(60))
+    rows = [(i, line(lang), lang, None, 9, 1) for i, lang in enumerate(["aa", "bb"] * 30)]
+    rows += [(100, None, "aa", None, None, 1), (101, "", None, None, 0, 1), (102, rows[3][1], "bb", None, 9, 1), rows[5]]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, `a.b` int"
+    item = "an item of the benchmark with its own words " + line("aa")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows.append((103, f"{line('aa')} {item} {line('aa')}", "aa", None, 9, 1))
+    for found in (rows, []):
+        spark.createDataFrame(found, schema).write.mode("overwrite").parquet(str(tmp_path / "documents.parquet"))
+        packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+        # The copy of a one-line text loses its line and stays, as an empty text.
+        assert {r.doc_id for r in packed} == ({*range(60), 102} if found else set())
+
+
 def test_repeated_short_lines_are_removed(spark):
     rows = [(1, "Read more\nfirst text\n\n"), (2, "second text\nread  more\n\n--"), (3, "Read more now\n--")]
     got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
