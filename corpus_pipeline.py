@@ -9,13 +9,15 @@ the shared folder, so a lost executor costs at most the stage at work.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfunnel.llm import decontaminate, language, line_dedup, near_duplicates, packing
 from linkfunnel.llm.jobs import tokenizer_path
-from linkfunnel.llm.membership import without_keys
-from linkfunnel.llm.storage import stored
+from linkfunnel.llm.membership import own, without_keys
+from linkfunnel.llm.storage import settled, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,13 +30,13 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     cleaned = line_dedup.without_repeated_lines(docs)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    return cleaned.select(own(docs))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, linked from a similarity of 80 %."""
-    copies = near_duplicates.near_duplicates(docs, percent=80).where("not kept").select("doc_id")
-    return without_keys(docs, stored(copies, "copies"))
+    build = lambda: near_duplicates.near_duplicates(docs, percent=80).where("not kept").select("doc_id")
+    return without_keys(docs, settled("copies", build))
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = settled(name, partial(stage, spark, docs, sf_dir))
     return docs
