@@ -308,6 +308,42 @@ def test_personal_data_spans(spark, empty):
     assert personal_data.find(empty).count() == 0
 
 
+def test_secrets_and_numbers_that_nothing_names_are_found(spark):
+    # All secrets and numbers are made up. Words name them in texts 0 to 199 only.
+    rng = random.Random(6)
+    rows, want = [], {}
+    for i in range(300):
+        secret = "".join(rng.choices("0123456789abcdef", k=40))
+        phone = f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+        amount = f"{rng.randint(10, 99)} {rng.randint(10, 99)} {rng.randint(10, 99)} {rng.randint(10, 99)}"
+        said = ("token = ", "phone: ") if i < 200 else ("it = ", "or: ")
+        parts = [prose(rng, 9), f'{said[0]}"', secret, '"', prose(rng, 5), said[1], phone, prose(rng, 5), "of", amount, prose(rng, 3)]
+        text = " ".join(parts).replace('" ', '"', 1).replace(' "', '"', 1)
+        rows.append((i, text))
+        want[i] = {f"secret:{text.index(secret)}:{text.index(secret) + 40}", f"number:{text.index(phone)}:{text.index(phone) + len(phone)}"}
+    data = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: set(r.spans.split(",")) - {""} for r in personal_data.find(data).collect()}
+    found = sum(len(want[i] & got[i]) for i in range(200, 300))
+    assert found >= 0.95 * 200
+    assert found >= 0.98 * sum(len(got[i]) for i in range(200, 300))
+
+
+@pytest.mark.parametrize(
+    ("text", "n_base"),
+    [
+        (" ".join(str(10 + i % 90) for i in range(100_000)), 0),
+        ("a@" + ".".join(["b1"] * 100_000), 1),
+        (".".join(["1"] * 40_000), 10_000),
+        (" x ".join(str(10**7 + 7919 * i) for i in range(10_000)), 0),
+    ],
+    ids=["short numbers", "long address", "long version", "long numbers"],
+)
+def test_long_runs_of_numbers_are_no_burden(spark, text, n_base):
+    data = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = personal_data.with_proposals(personal_data.with_base_spans(data))
+    assert found.select(F.size("base").alias("n"), F.size("proposed")).first().n == n_base
+
+
 def test_licenses(spark, empty):
     rows = [(1, "x y z\nReleased under the MIT License."), (2, "the license of " + "words " * 50), (3, None), (4, "")]
     data = spark.createDataFrame(rows, "doc_id long, text string")
