@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfunnel.plans import activity, approx, audits, base, comparisons, credentials, entities, export, reports, retries, risk
+from linkfunnel.plans import activity, approx, audits, base, comparisons, credentials, entities, export, outlook, reports, retries, risk
 from linkfunnel.plans import facts as fact_plans
 from linkfunnel.plans import suite
 from linkfunnel.plans.ingest import ExportStore
@@ -373,6 +373,21 @@ def quick_disconnect_risk_model(spark: SparkSession, data_dir: str) -> DataFrame
     return risk.quick_disconnect_risk(facts)
 
 
+def connection_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each connection's user, institution and provider just before it was created."""
+    return outlook.connection_history_features(connection_facts(spark, data_dir), read_events(spark, data_dir))
+
+
+def linking_outages(spark: SparkSession, data_dir: str, min_users: int = 5, min_minutes: int = 60) -> DataFrame:
+    """Stretches in which several users tried an institution through a provider and nobody got a credential."""
+    return outlook.linking_outages(read_events(spark, data_dir), min_users, min_minutes)
+
+
+def provider_routing_plan(spark: SparkSession, data_dir: str, min_connections: int = 100) -> DataFrame:
+    """The provider to use for each institution, tested on later connections."""
+    return outlook.provider_routing_plan(connection_facts(spark, data_dir), min_connections)
+
+
 # Institutions ---------------------------------------------------------------
 
 

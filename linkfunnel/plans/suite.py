@@ -41,10 +41,17 @@ def _report(name: str, facts: DataFrame, events: EventTables) -> DataFrame:
 def run_suite(spark: SparkSession, events: EventTables, out_dir: str) -> DataFrame:
     """Write the fact table and each report under ``out_dir``; return (report, rows).
 
-    The fact table is written first and read back, so every report reuses
+    The events are parsed once and written as typed tables, which everything
+    else reads. The fact table is written next, so every report reuses
     the stored facts instead of recomputing attribution, and a lost executor
     only recomputes from the stored table. Reruns replace every table.
     """
+    typed = {}
+    for name, table in events.items():
+        place = os.path.join(out_dir, "events", name)
+        table.write.mode("overwrite").parquet(place)
+        typed[name] = spark.read.parquet(place)
+    events = EventTables(**typed)
     paths = {"connection_facts": os.path.join(out_dir, "connection_facts")}
     connection_facts(events).write.mode("overwrite").parquet(paths["connection_facts"])
     facts = spark.read.parquet(paths["connection_facts"])

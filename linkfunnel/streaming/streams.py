@@ -202,8 +202,8 @@ def run_export_repair_stream(
     """Repair export lines as their files land; returns the output folders.
 
     Each micro-batch's repaired records, rejects and per-file summary are
-    written as comma CSV under its own ``batch_id`` partition (records also
-    by export file). A rerun of a batch after a stop replaces exactly
+    written as comma CSV under its own ``batch_id`` partition, each export
+    file in its own folder. A rerun of a batch after a stop replaces exactly
     that partition, so every landed file is repaired once.
     """
     paths = repaired_stream_paths(root)
@@ -224,9 +224,9 @@ def run_export_repair_stream(
             ("rejects", export.rejected_records(classified)),
             ("summary", export.file_summary(classified)),
         ):
-            frame.write.mode("overwrite").options(**export.CSV_OPTIONS).csv(
-                os.path.join(paths[name], f"batch_id={batch_id}")
-            )
+            frame.withColumn("export_file", F.col("file_name")).write.mode("overwrite").partitionBy("export_file").options(
+                **export.CSV_OPTIONS
+            ).csv(os.path.join(paths[name], f"batch_id={batch_id}"))
 
     run_available_now(_file_stream(spark, lines_path, EXPORT_SCHEMA, max_files_per_trigger), root, repair)
     return paths
