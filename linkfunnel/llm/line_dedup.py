@@ -26,6 +26,7 @@ from linkfunnel.llm.storage import settled, stored
 from linkfunnel.llm.tokens import gather
 from linkfunnel.llm.words import Words, chunks, mix, shingles, text_bytes, words
 
+FEW_LINES = 100
 LINE_SCHEMA = "doc_id long, line int, line_set long, size int, prefix array<long>"
 
 
@@ -225,4 +226,11 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [*names, "n_removed_lines"])
 
     schema = T.StructType([*docs.schema.fields, T.StructField("n_removed_lines", T.IntegerType())])
-    return numbered(joined).mapInArrow(cut, schema).union(others.withColumn("n_removed_lines", F.lit(0)))
+    # Few lines are quickly looked for in place; many would take their number times the text's lines.
+    many = F.coalesce(F.size(gone) > FEW_LINES, F.lit(False))
+    before = F.split("text", "\n")
+    left = F.filter(before, lambda _, i: ~F.array_contains(gone, i))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    count = F.when(F.col(gone).isNull() | F.col("text").isNull(), 0).otherwise(F.size(before) - F.size(left))
+    few = joined.where(~many).withColumns({"text": text, "n_removed_lines": count}).drop(gone)
+    return few.union(numbered(joined.where(many)).mapInArrow(cut, schema)).union(others.withColumn("n_removed_lines", F.lit(0)))
