@@ -16,6 +16,7 @@ rebuilt, so nothing is dropped for lateness.
 
 Layout under the store's root folder (shared storage on a cluster)::
 
+    layout/                                        the number of hash buckets
     events/table_name=<t>/part=<p>/batch_id=<b>/   every merged row, as read
     facts/part=<p>/                                the fact table
     alerts/batch_id=<b>/                           raised and withdrawn quick-drop alerts
@@ -45,6 +46,7 @@ from pyspark.sql import functions as F
 
 from linkfunnel.plans.facts import FACT_COLUMNS, connection_facts
 from linkfunnel.sources.events import ATTEMPT_KEY, EVENT_COLUMNS, EventTables, with_event_time
+from linkfunnel.sources.textfiles import delete_folder
 
 # Number of hash buckets of the stored tables. A batch rewrites the fact
 # buckets it touches, so more buckets mean smaller rewrites for small batches.
@@ -121,8 +123,18 @@ class FactStore:
     root: str
     buckets: int = DEFAULT_BUCKETS
 
+    def __post_init__(self) -> None:
+        # A store keeps the number of buckets that it was begun with.
+        if _path_exists(self.spark, os.path.join(self.layout_path, "_SUCCESS")):
+            saved = self.spark.read.schema("buckets int").parquet(self.layout_path).first()["buckets"]
+            object.__setattr__(self, "buckets", saved)
+
     # Paths ------------------------------------------------------------------
 
+    @property
+    def layout_path(self) -> str:
+        return os.path.join(self.root, "layout")
+
     @property
     def events_path(self) -> str:
         return os.path.join(self.root, "events")
@@ -197,10 +209,15 @@ class FactStore:
         """
         if self.is_committed(batch_id):
             return
-        if not self._is_staged(batch_id):
-            self._store_events(batch_id, batch)
-            self._stage(batch_id)
+        if not _path_exists(self.spark, os.path.join(self.layout_path, "_SUCCESS")):
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(self.layout_path)
+        if self._is_staged(batch_id):
+            self._apply(batch_id)
+            return
+        self._store_events(batch_id, batch)
+        self._stage(batch_id)
         self._apply(batch_id)
+        delete_folder(self.spark, os.path.dirname(self.staging_path(batch_id, "facts")))
 
     def _store_events(self, batch_id: int, batch: DataFrame) -> None:
         rows = batch.select("table_name", *EVENT_COLUMNS).withColumns(

@@ -100,6 +100,15 @@ def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     _check(store, spark, rows)
 
 
+def test_a_store_keeps_its_number_of_buckets(spark, tmp_path):
+    rows = _golden_rows()
+    _merge(FactStore(spark, str(tmp_path / "store"), buckets=4), spark, 0, {"selected": rows["selected"], "created": rows["created"]})
+    again = FactStore(spark, str(tmp_path / "store"), buckets=7)
+    assert again.buckets == 4
+    _merge(again, spark, 1, {"disconnected": rows["disconnected"]})
+    _check(again, spark, rows)
+
+
 def test_odd_tables_in_batches(spark, data_root, tmp_path):
     odd = os.path.join(data_root, "odd")
     store = FactStore(spark, str(tmp_path / "store"), buckets=8)
