@@ -1,12 +1,12 @@
-"""Best-fit packing of documents into fixed-length training sequences.
+"""Packing of documents into as few fixed-length training sequences as possible.
 
 Only the histogram of piece lengths matters for how many sequences are needed,
 and it has at most ``capacity`` entries however many documents there are. The
 configuration linear program over it (how often to use each way of filling a
 sequence) is solved by multiplicative weights: each step prices lengths by
 their weight and finds the most valuable filling with a knapsack dynamic
-program. The average over all steps is rounded down, and what remains is
-packed best-fit.
+program, until every piece is covered. The solution is rounded down, and the
+few pieces that rounding leaves are a smaller program of the same kind.
 Pieces are then dealt to the fillings by their rank within their length.
 """
 
@@ -26,6 +26,12 @@ from linkfunnel.llm.tokens import encoder, gather, with_end
 from linkfunnel.llm.words import chunks
 
 CAPACITY = 2048
+# How fast a length's price falls while its pieces are covered.
+RATE = 1e-3
+# What a further piece costs, as a share of one token.
+PIECE_COST = 0.02
+# Lengths that one step considers.
+PRICED = 512
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
 
@@ -59,64 +65,56 @@ def best_filling(value: np.ndarray, count: np.ndarray, capacity: int) -> dict[in
     return filling
 
 
-def fractional_fillings(count: np.ndarray, capacity: int, steps: int = 60, rate: float = 0.5) -> dict[tuple, float]:
-    """How often to use each filling so that every piece is covered, near the fewest sequences.
+def fractional_fillings(count: np.ndarray, capacity: int, rate: float = RATE) -> dict[tuple, float]:
+    """How often to use each filling so that every piece is covered exactly once, near the fewest sequences.
 
-    Lengths start with a weight by their size; each filling found takes
-    weight from the lengths it covers, in proportion to their share covered.
+    A length's price starts at its size, which is its price in the dual program
+    when no space is wasted, and falls with the share of its pieces covered.
+    Each step fills up the longest length still open, so that no long piece is
+    left without short ones, and uses the filling until one of its lengths is
+    covered. There are hence at most as many steps as lengths.
     """
-    lengths = np.flatnonzero(count)
+    size = np.arange(len(count)) / capacity
+    weight = np.ones(len(count))
+    left = count.astype(float)
     used: dict[tuple, float] = {}
-    weight = np.zeros(len(count))
-    weight[lengths] = 1.0
-    covered = np.zeros(len(count))
-    for _ in range(steps):
+    while left.any():
+        opened = np.flatnonzero(left)
+        longest = int(opened[-1])
+        # Half of the priced lengths are the longest, half are spread over all.
+        spread = opened[np.linspace(0, len(opened) - 1, min(len(opened), PRICED // 2)).astype(int)]
+        priced = np.union1d(opened[-PRICED // 2 :], spread)
         value = np.zeros(len(count))
-        value[lengths] = weight[lengths] * lengths / capacity
-        filling = best_filling(value, count, capacity)
-        if not filling:
-            break
+        # Of equally good fillings, the one with fewer pieces keeps short ones for later.
+        value[priced] = weight[priced] * size[priced] - PIECE_COST / capacity
+        most = np.ceil(left).astype(np.int64)
+        most[longest] -= 1
+        filling = best_filling(value, most, capacity - longest)
+        filling[longest] = filling.get(longest, 0) + 1
         key = tuple(sorted(filling.items(), reverse=True))
-        at = np.array([length for length, _ in key])
-        share = np.array([n for _, n in key]) / count[at]
-        amount = 1 / share.max()
+        at, n = np.array(key).T
+        amount = (left[at] / n).min()
         used[key] = used.get(key, 0.0) + amount
-        covered[at] += amount * share
-        weight[at] *= np.exp(-rate * amount * share)
-        weight /= weight.max()
-    scale = 1 / max(covered[lengths].mean(), 1e-9) if len(lengths) else 1
-    return {key: amount * scale for key, amount in used.items()}
+        left[at] -= amount * n
+        left[left < 1e-9] = 0
+        weight[at] *= np.exp(-rate * amount * n / count[at])
+    return used
 
 
 def pack_histogram(count: np.ndarray, capacity: int = CAPACITY) -> list[Filling]:
     """Ways to fill a sequence, each with how many sequences use it, that take every piece exactly once."""
     left = count.astype(np.int64).copy()
     plan: list[Filling] = []
-    if left[capacity]:
-        plan.append(((capacity,), int(left[capacity])))
-        left[capacity] = 0
-
-    def use(filling: dict[int, int] | list[tuple[int, int]], most: int) -> None:
-        pairs = list(dict(filling).items())
-        times = min([most, *(int(left[length]) // n for length, n in pairs)])
-        if times > 0:
-            for length, n in pairs:
-                left[length] -= times * n
-            plan.append((tuple(length for length, n in pairs for _ in range(n)), times))
-
-    found = fractional_fillings(left, capacity)
-    for key, amount in sorted(found.items(), key=lambda item: -sum(n * length for length, n in item[0])):
-        use(key, int(amount))
-    # The rest, best-fit: the longest piece opens a sequence, then always the longest that still fits.
+    # The first filling of a program is used at least once, so every program leaves fewer pieces.
     while left.any():
-        present = np.flatnonzero(left)
-        space, filling, i = capacity, {}, len(present)
-        while i > 0 and (i := int(np.searchsorted(present[:i], space, "right"))) > 0:
-            i -= 1
-            length = int(present[i])
-            filling[length] = min(int(left[length]), space // length)
-            space -= filling[length] * length
-        use(filling, int(left.max()))
+        found = fractional_fillings(left, capacity)
+        for key, amount in sorted(found.items(), key=lambda item: -item[1]):
+            # The small addition keeps whole amounts whole.
+            times = min(int(amount + 1e-6), *(int(left[length]) // n for length, n in key))
+            if times > 0:
+                for length, n in key:
+                    left[length] -= times * n
+                plan.append((tuple(length for length, n in key for _ in range(n)), times))
     return plan
 
 

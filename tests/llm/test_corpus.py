@@ -192,6 +192,21 @@ def test_packing_places_every_token_once(docs, texts, tokenizer, empty):
     assert packing.pack(empty, tokenizer).count() == 0
 
 
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_packing_program_wastes_no_sequence(copies):
+    # Many short pieces, few long ones and many whole sequences, as texts of all lengths give.
+    lengths = np.random.default_rng(5).lognormal(5.5, 1.2, 4000).astype(int) + 1
+    count = copies * np.bincount(np.minimum(lengths, 2048), minlength=2049)
+    taken = np.zeros(2049, np.int64)
+    plan = packing.pack_histogram(count)
+    for filling, times in plan:
+        assert sum(filling) <= 2048
+        np.add.at(taken, np.array(filling), times)
+    assert (taken == count).all()
+    fewest = -(-int(np.arange(2049) @ count) // 2048)
+    assert sum(times for _, times in plan) <= fewest + 1 + fewest // 1000
+
+
 def test_repeated_lines_match_all_pairs(docs, texts, empty):
     seen, want = [], {}
     for i, text in sorted(texts.items()):
