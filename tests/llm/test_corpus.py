@@ -360,9 +360,35 @@ def test_long_runs_of_numbers_are_no_burden(spark, text, n_base):
 
 
 def test_licenses(spark, empty):
-    rows = [(1, "x y z\nReleased under the MIT License."), (2, "the license of " + "words " * 50), (3, None), (4, "")]
-    data = spark.createDataFrame(rows, "doc_id long, text string")
-    assert [(r.doc_id, r.license) for r in licenses.scan(data).collect()] == [(1, "MIT")]
+    full = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    rewrapped = {name: "* " + re.sub(r"\s+", "\n * ", text) for name, text in full.items()}
+    gnu = "This program is free software: you can redistribute it under the terms of the GNU General Public License as published by\n"
+    gnu += "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    stated = [
+        ("x y z\nReleased under the MIT License.", {"MIT"}),
+        ("// SPDX-License-Identifier: MIT\nint main", {"MIT"}),
+        ("# SPDX-License-Identifier: MPL-2.0", {"MPL-2.0"}),
+        ("You may use it under the terms of the Apache License 2.0.", {"Apache-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+        ("Code: licensed under the GNU General Public License, version 2. Text: licensed under CC BY-SA 4.0", {"GPL-2.0", "CC-BY-SA-4.0"}),
+        ("licensed under the ISC License or licensed under the GNU Lesser General Public License", {"ISC", "LGPL"}),
+        (gnu, {"GPL-3.0"}),
+        ("before " * 500 + full["MIT"][:450] + " after" * 500, {"MIT"}),
+        ("the license of " + "words " * 50, set()),
+        ("a driving license is needed under the terms of the contract", set()),
+        (None, set()),
+        ("", set()),
+        *((text, {name}) for name, text in rewrapped.items()),
+    ]
+    rows = [(i, text, 1, 2) for i, (text, _) in enumerate(stated)]
+    data = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, start int, `a.b` int")
+    found = {i: set() for i in range(len(stated))}
+    for r in licenses.scan(data).collect():
+        assert r.license not in found[r.doc_id] and 0.8 <= r.share <= 1 and r.first_word >= 1
+        found[r.doc_id].add(r.license)
+    for i, (text, expected) in enumerate(stated):
+        # A full text may also state how to apply it, or name a related license.
+        assert expected <= found[i] if i >= 13 else expected == found[i], (text, found[i])
     assert licenses.scan(empty).count() == 0
 
 
