@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from linkfunnel import jobs
-from linkfunnel.plans.entities import institution_entities
+from linkfunnel.plans.entities import candidates, core_profiles, institution_entities, named_listings
 from plain_events import Events
 
 SCHEMA = "listing_id long, data_provider string, institution_name string, postcode string, routing_numbers array<string>"
@@ -99,3 +99,12 @@ def test_untried_providers(spark, data_root, folder):
     got = jobs.untried_providers(spark, data_dir)
     assert got.columns == ["entity_id", "data_provider", "listings", "connections", "quick_drops"]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_names_are_joined_without_broadcasts(spark, listings):
+    profiles = core_profiles(named_listings(listings)).cache()
+    try:
+        for found in (institution_entities(listings), candidates(profiles, 50)):
+            assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        profiles.unpersist()
