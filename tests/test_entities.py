@@ -8,7 +8,8 @@ from collections import defaultdict
 import pytest
 
 from linkfunnel import jobs
-from linkfunnel.plans.entities import candidates, core_profiles, institution_entities, named_listings
+from linkfunnel.plans.entities import candidates, core_profiles, institution_entities, named_listings, untried_providers
+from linkfunnel.sources.events import EventTables
 from plain_events import Events
 
 SCHEMA = "listing_id long, data_provider string, institution_name string, postcode string, routing_numbers array<string>"
@@ -108,3 +109,11 @@ def test_names_are_joined_without_broadcasts(spark, listings):
             assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
     finally:
         profiles.unpersist()
+
+
+def test_untried_providers_joins_names_without_broadcasts(spark, listings):
+    # Made-up events and facts without rows: only the plan counts.
+    events = EventTables(*[spark.createDataFrame([], "institution_name string, data_provider string")] * 3)
+    facts = spark.createDataFrame([], "institution_name string, successful_connection int")
+    entities = institution_entities(listings).select("entity_id", "data_provider", "name_key")
+    assert "BroadcastExchange" not in untried_providers(entities, events, facts)._jdf.queryExecution().executedPlan().toString()
