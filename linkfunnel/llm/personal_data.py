@@ -35,7 +35,6 @@ GENERATORS = {"secret": r"[A-Za-z0-9+/_-]{16,}+", "number": r"(?<![A-Za-z0-9])\(
 FEATURES = ["secret", "length", "digits", "capitals", "small_letters", "beyond_hex", "separators", "brackets", "quoted", "assigned", "letter_after"]
 # Words that name personal data or secrets, right before them.
 NAMED = r"(?i)(token|secret|password|passwort|api.?key|phone|tel[e\u00e9]?fono?|telefon|fax|ssn|passport|iban|account)\W{0,6}$"
-TRAINING_TEXTS = 20_000
 # Proposals of a form that words name at least this often are taken for personal data, named or not.
 NAMED_SHARE = 0.5
 
@@ -168,26 +167,36 @@ def margin(forest: list[tuple[float, object]], span: Column) -> Column:
     return total
 
 
+def counted_proposals(docs: DataFrame) -> DataFrame:
+    """How often each form of proposal occurs in all texts: ``held, label``, the features and ``n``.
+
+    ``held`` marks a quarter of the texts, by the hash of their ids, and
+    ``label`` whether a word names the proposal.
+    """
+    held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+    # Every proposal has a digit.
+    found = with_proposals(with_base_spans(docs.where(F.col("text").rlike("[0-9]"))))
+    rows = found.select(held.alias("held"), F.explode("proposed").alias("span"))
+    return rows.groupBy("held", F.col("span.named").alias("label"), *(F.col(f"span.{name}").alias(name) for name in FEATURES)).agg(
+        F.count("*").cast("double").alias("n")
+    )
+
+
 def learn(docs: DataFrame) -> tuple[list[tuple[float, object]], float] | None:
     """Boosted trees and the threshold, calibrated on held-out texts, from which proposals count as personal data.
 
-    At most TRAINING_TEXTS texts are used, drawn by the hash of their ids. None
-    when words name all of the proposals there or none.
+    All texts are used; proposals of one form are a single row that weighs as
+    often as it occurs. None when words name all of the proposals or none.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    usable = texts.where(F.col("text").rlike("[0-9]{4}")).select("doc_id").where("doc_id is not null").distinct()
-    drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
-    some = with_proposals(with_base_spans(texts.join(F.broadcast(drawn), "doc_id", "left_semi")))
-    rows = some.select("doc_id", F.explode("proposed").alias("span")).select("doc_id", "span.*")
-    rows = rows.select("doc_id", F.col("named").alias("label"), *FEATURES).persist()
+    rows = counted_proposals(docs).persist()
     try:
-        held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+        held = F.col("held")
         gathered = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.where(~held))
         if gathered.select("label").distinct().count() < 2:
             return None
-        forest = trees(GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(gathered))
-        scored = rows.where(held).select("label", F.round(margin(forest, F.struct(*FEATURES)), 3).alias("score"))
-        steps = scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect()
+        forest = trees(GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="n").fit(gathered))
+        scored = rows.where(held).select("label", "n", F.round(margin(forest, F.struct(*FEATURES)), 3).alias("score"))
+        steps = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect()
         # The threshold above which named proposals outweigh the others most.
         gain = best = 0.0
         threshold = float("inf")

@@ -343,6 +343,12 @@ def test_secrets_and_numbers_that_nothing_names_are_found(spark):
     assert found >= 0.98 * sum(len(got[i]) for i in range(200, 300))
 
 
+def test_trees_learn_from_every_text(spark):
+    # Made-up numbers, one in each text.
+    data = spark.range(30_000).selectExpr("id as doc_id", "concat('phone: 555 ', 1000 + id % 9000) as text")
+    assert personal_data.counted_proposals(data).agg(F.sum("n")).first()[0] == 30_000
+
+
 @pytest.mark.parametrize(
     ("text", "n_base"),
     [
