@@ -162,11 +162,9 @@ def dedupe_events(events: EventTables) -> DataFrame:
     return _union(df.select(F.lit(n).alias("table_name"), *EVENT_COLUMNS).distinct() for n, df in events.items())
 
 
-def loaded_events(events: EventTables) -> DataFrame:
-    """All rows of the three tables with ``event_time`` and ``time_ok``."""
-    return stacked(events).withColumn(
-        "time_ok", ~(F.col("timestamp").isNotNull() & F.col("event_time").isNull())
-    )
+def with_time_check(table: DataFrame) -> DataFrame:
+    """Add ``time_ok``: false where a time is given but can't be read."""
+    return table.withColumn("time_ok", ~(F.col("timestamp").isNotNull() & F.col("event_time").isNull()))
 
 
 def busiest_users(selected: DataFrame, k: int = 3) -> DataFrame:
