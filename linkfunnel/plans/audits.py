@@ -49,8 +49,8 @@ def _typed(df: DataFrame, short_name: str) -> DataFrame:
     return df.where(F.col("type") == OWN_TYPES[short_name])
 
 
-def orphan_creations(events: EventTables) -> DataFrame:
-    """Typed creation rows with no typed attempt on the same key strictly earlier."""
+def marked_creations(events: EventTables) -> DataFrame:
+    """Typed creation rows; ``orphan`` marks those with no typed attempt on the same key strictly earlier."""
     first_attempt = (
         _typed(events.selected, "selected")
         .where(F.col("event_time").isNotNull())
@@ -59,11 +59,11 @@ def orphan_creations(events: EventTables) -> DataFrame:
     )
     joined = _typed(events.created, "created").join(first_attempt, ATTEMPT_KEY, "left")
     has_earlier = F.coalesce(F.col("event_time") > F.col("first_attempt_at"), F.lit(False))
-    return joined.where(~has_earlier)
+    return joined.withColumn("orphan", ~has_earlier)
 
 
-def orphan_disconnects(events: EventTables) -> DataFrame:
-    """Typed drop rows with no typed creation of the credential strictly earlier."""
+def marked_disconnects(events: EventTables) -> DataFrame:
+    """Typed drop rows; ``orphan`` marks those with no typed creation of the credential strictly earlier."""
     first_creation = (
         _typed(events.created, "created")
         .where(F.col("event_time").isNotNull())
@@ -72,32 +72,29 @@ def orphan_disconnects(events: EventTables) -> DataFrame:
     )
     joined = _typed(events.disconnected, "disconnected").join(first_creation, "credential_id", "left")
     has_earlier = F.coalesce(F.col("event_time") > F.col("first_created_at"), F.lit(False))
-    return joined.where(~has_earlier)
+    return joined.withColumn("orphan", ~has_earlier)
 
 
 def orphan_creation_events(events: EventTables) -> DataFrame:
-    return orphan_creations(events).select(*EVENT_COLUMNS)
+    return marked_creations(events).where("orphan").select(*EVENT_COLUMNS)
 
 
 def orphan_disconnect_events(events: EventTables) -> DataFrame:
-    return orphan_disconnects(events).select(*EVENT_COLUMNS)
+    return marked_disconnects(events).where("orphan").select(*EVENT_COLUMNS)
 
 
 def orphan_audit(events: EventTables) -> DataFrame:
     """Distinct typed ids and distinct orphan ids, for creations and for drops."""
 
-    def one(label: str, typed: DataFrame, orphans: DataFrame) -> DataFrame:
-        marked = typed.select("event_id", F.lit(0).alias("orphan")).unionByName(
-            orphans.select("event_id", F.lit(1).alias("orphan"))
-        )
+    def one(label: str, marked: DataFrame) -> DataFrame:
         per_id = marked.groupBy("event_id").agg(F.max("orphan").alias("orphan"))
         return per_id.groupBy(F.lit(label).alias("type")).agg(
             F.count("event_id").alias("events"),
-            F.count(F.when(F.col("orphan") == 1, F.col("event_id"))).alias("disregard_events"),
+            F.count(F.when(F.col("orphan"), F.col("event_id"))).alias("disregard_events"),
         )
 
-    created = one("created", _typed(events.created, "created"), orphan_creations(events))
-    dropped = one("disconnected", _typed(events.disconnected, "disconnected"), orphan_disconnects(events))
+    created = one("created", marked_creations(events))
+    dropped = one("disconnected", marked_disconnects(events))
     return created.unionByName(dropped)
 
 
