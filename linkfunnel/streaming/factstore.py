@@ -10,7 +10,7 @@ own drops. So a batch touches
   attempt names,
 
 and only those credentials are rebuilt, from all events stored so far, with
-the same plan as the full fact table. Late rows need no special handling:
+the same plan as the full fact table. The first batch touches them all. Late rows need no special handling:
 they are simply part of the stored events when their credentials are
 rebuilt, so nothing is dropped for lateness.
 
@@ -243,6 +243,9 @@ class FactStore:
 
     def _stage(self, batch_id: int) -> None:
         spark = self.spark
+        if not _path_exists(spark, os.path.join(self.root, "commits")):
+            self._stage_first(batch_id)
+            return
         this_batch = F.col("batch_id") == F.lit(batch_id)
         new = EventTables(*(self._table(name, this_batch) for name in ("selected", "created", "disconnected")))
 
@@ -298,6 +301,15 @@ class FactStore:
         changes = raised.unionByName(withdrawn).withColumn("batch_id", F.lit(batch_id).cast("long"))
         changes.write.mode("overwrite").parquet(self.staging_path(batch_id, "alerts"))
 
+    def _stage_first(self, batch_id: int) -> None:
+        """Stage a new store's first batch: it touches every credential, so none need to be looked up."""
+        facts = connection_facts(self.stored_events()).withColumn("part", _bucket(["credential_id"], self.buckets))
+        facts.write.mode("overwrite").parquet(self.staging_path(batch_id, "facts"))
+        staged = self.spark.read.schema(FACT_STORE_SCHEMA).parquet(self.staging_path(batch_id, "facts"))
+        raised = staged.where(F.col("successful_connection") == 0).select(*ALERT_COLUMNS, F.lit(RAISED).alias("alert_state"))
+        changes = raised.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        changes.write.mode("overwrite").parquet(self.staging_path(batch_id, "alerts"))
+
     def _apply(self, batch_id: int) -> None:
         staged = self.spark.read.schema(FACT_STORE_SCHEMA).parquet(self.staging_path(batch_id, "facts"))
         (

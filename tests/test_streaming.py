@@ -280,3 +280,14 @@ def test_export_repair_stream_repairs_each_file_once(spark, tmp_path):
                 "file_name string, line_no bigint, fields int, raw_data string"
             ).csv(paths["rejects"]).select("file_name", "line_no", "fields", "raw_data")
             _same(rejects, export.rejected_records(classified))
+
+
+def test_a_new_store_looks_nothing_up(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise AssertionError("looked for touched credentials")
+
+    monkeypatch.setattr("linkfunnel.streaming.factstore._null_safe_semi", fail)
+    rows = _golden_rows()
+    store = FactStore(spark, str(tmp_path / "store"), buckets=4)
+    _merge(store, spark, 0, rows)
+    _check(store, spark, rows)
