@@ -3,6 +3,10 @@
 import os
 
 from linkfunnel import jobs
+from linkfunnel.plans.audits import orphan_audit
+from linkfunnel.plans.facts import creation_pairs
+from linkfunnel.plans.outlook import connection_history_features
+from linkfunnel.sources.events import EVENT_SCHEMA, TABLE_FILES, read_events, table_path
 
 
 def _plan(df) -> str:
@@ -19,3 +23,32 @@ def test_scan_prunes_columns(spark, data_root):
     df = jobs.provider_mix_per_institution(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "ReadSchema: struct<user_id:string,institution_name:string,data_provider:string>" in plan
+
+
+def test_attempts_and_creations_are_shuffled_once_to_match(spark, data_root):
+    events = read_events(spark, os.path.join(data_root, "sf0.001"))
+    assert _plan(creation_pairs(events.selected, events.created)).count("Exchange hashpartitioning") == 1
+
+
+def test_retry_chains_build_the_facts_once(spark, data_root):
+    assert "selected_events" not in _plan(jobs.retry_chain_resolution(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_history_removes_repeated_rows_only_where_they_count(spark, data_root):
+    events = read_events(spark, os.path.join(data_root, "sf0.001"))
+    facts = jobs.connection_facts(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(connection_history_features(facts, events))
+    # Creations per user and per cell, attempts and drops per user.
+    assert sum("Exchange hashpartitioning(" in line and "source#" in line for line in plan.splitlines()) == 4
+
+
+def test_event_tables_without_rows_load(spark, tmp_path):
+    for name in TABLE_FILES:
+        spark.createDataFrame([], EVENT_SCHEMA).write.parquet(table_path(str(tmp_path), name))
+    assert jobs.load_event_tables(spark, str(tmp_path)).count() == 0
+
+
+def test_orphan_audit_reads_each_use_of_a_table_once(spark, data_root):
+    plan = _plan(orphan_audit(read_events(spark, os.path.join(data_root, "sf0.001"))))
+    # Attempts; creations as rows and as predecessors; drops.
+    assert plan.count("FileScan parquet") == 4
