@@ -17,23 +17,24 @@ rebuilt, so nothing is dropped for lateness.
 Layout under the store's root folder (shared storage on a cluster)::
 
     layout/                                        the number of hash buckets
-    events/table_name=<t>/part=<p>/batch_id=<b>/   every merged row, as read
+    events/batch_id=<b>/                           every merged row, as read, with its table_name
     facts/part=<p>/                                the fact table
     alerts/batch_id=<b>/                           raised and withdrawn quick-drop alerts
-    staging/batch_id=<b>/{facts,alerts}/           a batch's new content, before it is applied
+    staging/batch_id=<b>/{facts,alerts}/           a later batch's new content, before it is applied
     commits/batch_id=<b>/                          written once the batch is applied
 
-``part`` is a hash bucket: of (user, institution, provider) for attempts and
-of ``credential_id`` for creations, drops and facts. A batch rewrites only the
-fact buckets it touches (dynamic partition overwrite), and reads only the
-event buckets it needs (partition pruning).
+``part`` is a hash bucket of ``credential_id``. A batch rewrites only the fact
+buckets it touches (dynamic partition overwrite). Events are stored as they
+come: dealing them to buckets would sort every row of a large batch, which
+spills, and a batch of any size needs rows of nearly all buckets.
 
 A batch runs in three steps, each safe to repeat: store its events
-(overwriting its own ``batch_id`` partitions), stage the new content of the
+(overwriting its own ``batch_id`` folder), stage the new content of the
 touched fact buckets, then apply the staged content and write the commit
 marker. A stop at any point is resumed by merging the same batch again: a
 committed batch is skipped, a fully staged one is applied from its staging
-folder, and anything earlier is redone from the stored events.
+folder, and anything earlier is redone from the stored events. A new store's
+first batch has no facts to keep, so it writes its own in place and commits.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ ALERT_COLUMNS = [
 ]
 
 # Stored layouts, given explicitly so that empty folders read as empty tables.
-EVENT_STORE_SCHEMA = ", ".join(f"{c} string" for c in EVENT_COLUMNS) + ", table_name string, part int, batch_id bigint"
+EVENT_STORE_SCHEMA = "table_name string, " + ", ".join(f"{c} string" for c in EVENT_COLUMNS) + ", batch_id bigint"
 FACT_STORE_SCHEMA = (
     "user_id string, created_at timestamp_ntz, created_date date, source string, institution_name string, "
     "data_provider string, event_id string, credential_id string, disconnected_at timestamp_ntz, "
@@ -86,13 +87,6 @@ def _bucket(cols: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
-def event_bucket(table_name: Column, buckets: int) -> Column:
-    """Bucket of an event row: by attempt key for attempts, else by credential."""
-    return F.when(table_name == F.lit("selected"), _bucket(ATTEMPT_KEY, buckets)).otherwise(
-        _bucket(["credential_id"], buckets)
-    )
-
-
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -195,7 +189,7 @@ class FactStore:
         )
 
     def events(self, where: Column | None = None) -> DataFrame:
-        """Stored events, optionally filtered (partition columns prune the scan)."""
+        """Stored events, optionally filtered; each file holds few tables, so a filter on ``table_name`` skips most others."""
         df = self.spark.read.schema(EVENT_STORE_SCHEMA).parquet(self.events_path)
         return df if where is None else df.where(where)
 
@@ -215,20 +209,16 @@ class FactStore:
             self._apply(batch_id)
             return
         self._store_events(batch_id, batch)
+        if not _path_exists(self.spark, os.path.join(self.root, "commits")):
+            self._begin(batch_id)
+            return
         self._stage(batch_id)
         self._apply(batch_id)
         delete_folder(self.spark, os.path.dirname(self.staging_path(batch_id, "facts")))
 
     def _store_events(self, batch_id: int, batch: DataFrame) -> None:
-        rows = batch.select("table_name", *EVENT_COLUMNS).withColumns(
-            {"part": event_bucket(F.col("table_name"), self.buckets), "batch_id": F.lit(batch_id).cast("long")}
-        )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name", "part", "batch_id")
-            .parquet(self.events_path)
-        )
+        place = os.path.join(self.events_path, f"batch_id={batch_id}")
+        batch.select("table_name", *EVENT_COLUMNS).write.mode("overwrite").parquet(place)
 
     def stored_events(self) -> EventTables:
         """All merged events, parsed, as the three event tables."""
@@ -243,9 +233,6 @@ class FactStore:
 
     def _stage(self, batch_id: int) -> None:
         spark = self.spark
-        if not _path_exists(spark, os.path.join(self.root, "commits")):
-            self._stage_first(batch_id)
-            return
         this_batch = F.col("batch_id") == F.lit(batch_id)
         new = EventTables(*(self._table(name, this_batch) for name in ("selected", "created", "disconnected")))
 
@@ -266,20 +253,16 @@ class FactStore:
         fact_parts = _collect_buckets(touched.select("part"))
 
         # Every event the touched credentials' facts depend on.
-        in_parts = F.col("part").isin(fact_parts)
-        created = _null_safe_semi(self._table("created", in_parts), touched).checkpoint()
-        triples = created.where(keyed).select(*ATTEMPT_KEY).distinct().withColumn("part", _bucket(ATTEMPT_KEY, self.buckets))
-        attempt_parts = _collect_buckets(triples.select("part"))
-        attempts = self._table("selected", F.col("part").isin(attempt_parts)).join(
-            triples.drop("part"), ATTEMPT_KEY, "left_semi"
-        )
-        drops = self._table("disconnected", in_parts).join(touched.select("credential_id"), "credential_id", "left_semi")
+        created = _null_safe_semi(self._table("created"), touched).checkpoint()
+        triples = created.where(keyed).select(*ATTEMPT_KEY).distinct()
+        attempts = self._table("selected").join(triples, ATTEMPT_KEY, "left_semi")
+        drops = self._table("disconnected").join(touched.select("credential_id"), "credential_id", "left_semi")
         rebuilt = connection_facts(EventTables(attempts, created, drops)).withColumn(
             "part", _bucket(["credential_id"], self.buckets)
         )
 
         # New content of the touched buckets: untouched facts kept, touched ones rebuilt.
-        old = self.stored_facts().where(in_parts)
+        old = self.stored_facts().where(F.col("part").isin(fact_parts))
         kept = _null_safe_anti(old, touched)
         staged_facts = kept.unionByName(rebuilt.select(*old.columns))
         staged_facts.write.mode("overwrite").parquet(self.staging_path(batch_id, "facts"))
@@ -301,14 +284,13 @@ class FactStore:
         changes = raised.unionByName(withdrawn).withColumn("batch_id", F.lit(batch_id).cast("long"))
         changes.write.mode("overwrite").parquet(self.staging_path(batch_id, "alerts"))
 
-    def _stage_first(self, batch_id: int) -> None:
-        """Stage a new store's first batch: it touches every credential, so none need to be looked up."""
+    def _begin(self, batch_id: int) -> None:
+        """Merge a new store's first batch: it touches every credential and replaces nothing, so its facts are written once."""
         facts = connection_facts(self.stored_events()).withColumn("part", _bucket(["credential_id"], self.buckets))
-        facts.write.mode("overwrite").parquet(self.staging_path(batch_id, "facts"))
-        staged = self.spark.read.schema(FACT_STORE_SCHEMA).parquet(self.staging_path(batch_id, "facts"))
-        raised = staged.where(F.col("successful_connection") == 0).select(*ALERT_COLUMNS, F.lit(RAISED).alias("alert_state"))
-        changes = raised.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        changes.write.mode("overwrite").parquet(self.staging_path(batch_id, "alerts"))
+        facts.write.mode("overwrite").partitionBy("part").parquet(self.facts_path)
+        quick = self.stored_facts().where(F.col("successful_connection") == 0)
+        self._log_alerts(batch_id, quick.select(*ALERT_COLUMNS, F.lit(RAISED).alias("alert_state")))
+        self._commit(batch_id)
 
     def _apply(self, batch_id: int) -> None:
         staged = self.spark.read.schema(FACT_STORE_SCHEMA).parquet(self.staging_path(batch_id, "facts"))
@@ -319,9 +301,13 @@ class FactStore:
             .parquet(self.facts_path)
         )
         changes = self.spark.read.schema(ALERT_LOG_SCHEMA).parquet(self.staging_path(batch_id, "alerts"))
-        changes.drop("batch_id").write.mode("overwrite").parquet(
-            os.path.join(self.alerts_path, f"batch_id={batch_id}")
-        )
+        self._log_alerts(batch_id, changes.drop("batch_id"))
+        self._commit(batch_id)
+
+    def _log_alerts(self, batch_id: int, changes: DataFrame) -> None:
+        changes.write.mode("overwrite").parquet(os.path.join(self.alerts_path, f"batch_id={batch_id}"))
+
+    def _commit(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
             self.commit_path(batch_id)
         )

@@ -291,3 +291,12 @@ def test_a_new_store_looks_nothing_up(spark, tmp_path, monkeypatch):
     store = FactStore(spark, str(tmp_path / "store"), buckets=4)
     _merge(store, spark, 0, rows)
     _check(store, spark, rows)
+
+
+def test_a_batch_is_stored_without_being_dealt_to_buckets(spark, tmp_path):
+    rows = _golden_rows()
+    store = FactStore(spark, str(tmp_path / "store"), buckets=4)
+    _merge(store, spark, 0, rows)
+    assert [p for p in os.listdir(store.events_path) if not p.startswith((".", "_"))] == ["batch_id=0"]
+    assert not [p for p in os.listdir(os.path.join(store.events_path, "batch_id=0")) if "=" in p]
+    assert not os.path.exists(os.path.join(store.root, "staging"))
