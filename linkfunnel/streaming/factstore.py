@@ -46,7 +46,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfunnel.plans.facts import FACT_COLUMNS, connection_facts
-from linkfunnel.sources.events import ATTEMPT_KEY, EVENT_COLUMNS, EventTables, with_event_time
+from linkfunnel.sources.events import ATTEMPT_KEY, CODEC, EVENT_COLUMNS, EventTables, with_event_time
 from linkfunnel.sources.textfiles import delete_folder
 
 # Number of hash buckets of the stored tables. A batch rewrites the fact
@@ -218,7 +218,7 @@ class FactStore:
 
     def _store_events(self, batch_id: int, batch: DataFrame) -> None:
         place = os.path.join(self.events_path, f"batch_id={batch_id}")
-        batch.select("table_name", *EVENT_COLUMNS).write.mode("overwrite").parquet(place)
+        batch.select("table_name", *EVENT_COLUMNS).write.mode("overwrite").options(**CODEC).parquet(place)
 
     def stored_events(self) -> EventTables:
         """All merged events, parsed, as the three event tables."""
@@ -265,7 +265,7 @@ class FactStore:
         old = self.stored_facts().where(F.col("part").isin(fact_parts))
         kept = _null_safe_anti(old, touched)
         staged_facts = kept.unionByName(rebuilt.select(*old.columns))
-        staged_facts.write.mode("overwrite").parquet(self.staging_path(batch_id, "facts"))
+        staged_facts.write.mode("overwrite").options(**CODEC).parquet(self.staging_path(batch_id, "facts"))
 
         # Alert changes: raised where a quick drop is new or changed, withdrawn where it is gone.
         before = _null_safe_semi(old, touched).where(F.col("successful_connection") == 0)
@@ -287,7 +287,7 @@ class FactStore:
     def _begin(self, batch_id: int) -> None:
         """Merge a new store's first batch: it touches every credential and replaces nothing, so its facts are written once."""
         facts = connection_facts(self.stored_events()).withColumn("part", _bucket(["credential_id"], self.buckets))
-        facts.write.mode("overwrite").partitionBy("part").parquet(self.facts_path)
+        facts.write.mode("overwrite").options(**CODEC).partitionBy("part").parquet(self.facts_path)
         quick = self.stored_facts().where(F.col("successful_connection") == 0)
         self._log_alerts(batch_id, quick.select(*ALERT_COLUMNS, F.lit(RAISED).alias("alert_state")))
         self._commit(batch_id)
@@ -296,6 +296,7 @@ class FactStore:
         staged = self.spark.read.schema(FACT_STORE_SCHEMA).parquet(self.staging_path(batch_id, "facts"))
         (
             staged.write.mode("overwrite")
+            .options(**CODEC)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("part")
             .parquet(self.facts_path)
@@ -305,7 +306,7 @@ class FactStore:
         self._commit(batch_id)
 
     def _log_alerts(self, batch_id: int, changes: DataFrame) -> None:
-        changes.write.mode("overwrite").parquet(os.path.join(self.alerts_path, f"batch_id={batch_id}"))
+        changes.write.mode("overwrite").options(**CODEC).parquet(os.path.join(self.alerts_path, f"batch_id={batch_id}"))
 
     def _commit(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
