@@ -8,11 +8,12 @@ delta; the current totals are the sum of all deltas per group.
 
 Layout under the root folder::
 
-    keys/measure=<m>/part=<p>/batch_id=<b>/   (group columns, value) seen in batch b
-    deltas/batch_id=<b>/                      what batch b added, per group
+    keys/measure=<m>/batch_id=<b>/   (group columns, value) seen in batch b
+    deltas/batch_id=<b>/             what batch b added, per group
 
-``part`` is a hash bucket of the key, so a batch reads only the buckets its
-own keys fall in. A batch's new keys are found against batches with a
+A batch's keys are dealt to at least ``buckets`` tasks, and to more the larger
+the batch is, so that a task's share, and its memory, stay bounded.
+A batch's new keys are found against batches with a
 smaller id only, so merging a batch again, after a stop at any point,
 writes the same keys and the same delta: reruns and stream restarts neither
 lose nor double count.
@@ -21,13 +22,31 @@ lose nor double count.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkfunnel.sources.events import CODEC
+
 DEFAULT_BUCKETS = 64
 
+# Tasks that share the keys of one input split. A split is at most 128 MB by
+# Spark's default, which can hold ten million ids.
+TASKS_PER_SPLIT = 4
+
+
+def _without_near_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of rows without its repeats, so that a very frequent row is dealt out only once a batch.
+
+    Removing all repeats of a split at once would hold all its ids in memory.
+    """
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names).aggregate([]).to_batches()
+
 
 @dataclass(frozen=True)
 class CountSpec:
@@ -72,7 +91,7 @@ class RunningCounts:
         return os.path.join(self.root, "deltas")
 
     def _keys_schema(self) -> str:
-        return f"{self.spec.group_schema}, value string, measure string, part int, batch_id bigint"
+        return f"{self.spec.group_schema}, value string, measure string, batch_id bigint"
 
     def _deltas_schema(self) -> str:
         measures = ", ".join(f"{m} bigint" for m in self.spec.measures)
@@ -91,32 +110,19 @@ class RunningCounts:
             *[agg.cast("long").alias(name) for name, agg in self.spec.additive.items()],
             *[zero.alias(name) for name in self.spec.distinct],
         )
+        tasks = max(self.buckets, TASKS_PER_SPLIT * rows.rdd.getNumPartitions())
         for name, (value, cond) in self.spec.distinct.items():
             kept = rows.where(F.col(value).isNotNull() if cond is None else (cond & F.col(value).isNotNull()))
-            keys = (
-                kept.select(*group, F.col(value).cast("string").alias("value"))
-                .distinct()
-                .withColumns(
-                    {
-                        "measure": F.lit(name),
-                        "part": F.pmod(F.xxhash64(*group, "value"), F.lit(self.buckets)).cast("int"),
-                        "batch_id": F.lit(batch_id).cast("long"),
-                    }
-                )
-            )
-            (
-                keys.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("measure", "part", "batch_id")
-                .parquet(self._keys_path)
-            )
-            mine = self.spark.read.schema(self._keys_schema()).parquet(self._keys_path).where(
-                (F.col("measure") == F.lit(name)) & (F.col("batch_id") == F.lit(batch_id))
-            )
-            earlier = self.spark.read.schema(self._keys_schema()).parquet(self._keys_path).where(
-                (F.col("measure") == F.lit(name)) & (F.col("batch_id") < F.lit(batch_id))
-            )
-            fresh = mine.join(earlier.select(*group, "value", "part"), [*group, "value", "part"], "left_anti")
+            values = kept.select(*group, F.col(value).cast("string").alias("value"))
+            keys = values.mapInArrow(_without_near_repeats, values.schema).repartition(tasks, *group, "value").distinct()
+            place = os.path.join(self._keys_path, f"measure={name}", f"batch_id={batch_id}")
+            keys.write.mode("overwrite").options(**CODEC).parquet(place)
+            stored = self.spark.read.schema(self._keys_schema()).parquet(self._keys_path).where(F.col("measure") == F.lit(name))
+            fresh = stored.where(F.col("batch_id") == F.lit(batch_id))
+            earlier = stored.where(F.col("batch_id") < F.lit(batch_id)).select(*group, "value")
+            if not earlier.isEmpty():
+                by_key = [*group, "value"]
+                fresh = fresh.repartition(tasks, *by_key).join(earlier.repartition(tasks, *by_key), by_key, "left_anti")
             counted = fresh.groupBy(*group).agg(F.count(F.lit(1)).alias(name))
             delta = delta.join(counted.withColumnRenamed(name, f"_{name}"), group, "left").select(
                 *group,

@@ -16,6 +16,7 @@ from linkfunnel.plans.facts import connection_facts
 from linkfunnel.sources.events import from_frames, read_raw_table, table_path
 from linkfunnel.plans.audits import orphan_audit
 from linkfunnel.plans.reports import cell_metrics, period_summary
+from linkfunnel.streaming.counts import CountSpec, RunningCounts
 from linkfunnel.streaming.factstore import ALERT_COLUMNS, FactStore, tag_tables
 from linkfunnel.streaming.streams import read_event_report, read_report, run_count_stream, run_fact_stream
 
@@ -300,3 +301,17 @@ def test_a_batch_is_stored_without_being_dealt_to_buckets(spark, tmp_path):
     assert [p for p in os.listdir(store.events_path) if not p.startswith((".", "_"))] == ["batch_id=0"]
     assert not [p for p in os.listdir(os.path.join(store.events_path, "batch_id=0")) if "=" in p]
     assert not os.path.exists(os.path.join(store.root, "staging"))
+
+
+def test_keys_of_a_large_batch_go_to_more_tasks(spark, tmp_path):
+    spec = CountSpec("kind string", {"rows": F.count(F.lit(1))}, {"ids": ("id", None)})
+    counts = RunningCounts(spark, str(tmp_path / "counts"), spec, buckets=2)
+    # Ids come twice, and one of them very often.
+    ids = F.when(F.col("id") % 3 == 0, 0).otherwise(F.floor(F.col("id") / 2)).cast("string")
+    for batch_id, splits in enumerate((1, 5)):
+        batch = spark.range(0, 3000, 1, splits).select(F.lit("a").alias("kind"), ids.alias("id"))
+        counts.merge(batch_id, batch)
+        files = os.listdir(tmp_path / "counts" / "keys" / "measure=ids" / f"batch_id={batch_id}")
+        assert sum(f.endswith(".parquet") for f in files) == 4 * splits
+    distinct = batch.distinct().count()
+    assert [tuple(r) for r in counts.totals().collect()] == [("a", 6000, distinct)]
