@@ -32,6 +32,14 @@ def stored_files(spark: SparkSession, path: str) -> list[dict]:
     return [r.asDict() for r in rows.groupBy("path", "size", "modified").agg((F.max("row") + 1).alias("rows")).orderBy("path").collect()]
 
 
+def doubling_ranges(rows: int, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of ``size``, twice, four times ... ``size`` rows that cover ``rows`` rows; the last one may end beyond them."""
+    first = 0
+    while first < rows:
+        yield first, first + size
+        first, size = first + size, 2 * size
+
+
 @dataclass
 class MergeLog:
     """The merge record under ``root``; each rebuild starts a new generation with its own store."""
@@ -60,7 +68,12 @@ class MergeLog:
         return os.path.join(self.root, f"generation-{self._current()[0]}")
 
     def plan(self, files: dict[str, list[dict]], rows_per_batch: int) -> None:
-        """Deal the rows of files that no batch has yet to new batches."""
+        """Deal the rows of files that no batch has yet to new batches.
+
+        The first new batch takes ``rows_per_batch`` rows of each file, and each
+        further one twice as many as the one before. A merge's work grows with
+        what is stored, so batches of one size would cost the square of the rows.
+        """
         generation, known = self._current()
         stamp = lambda f: (f["path"], f["size"], f["modified"])
         here = {stamp(f) for found in files.values() for f in found}
@@ -69,11 +82,11 @@ class MergeLog:
         dealt = {r["path"] for r in known}
         begin = max((r["batch"] for r in known), default=-1) + 1
         new = [
-            (generation, begin + k, table, *stamp(f), first, min(first + rows_per_batch, f["rows"]))
+            (generation, begin + k, table, *stamp(f), first, min(end, f["rows"]))
             for table, found in files.items()
             for f in found
             if f["path"] not in dealt
-            for k, first in enumerate(range(0, f["rows"], rows_per_batch))
+            for k, (first, end) in enumerate(doubling_ranges(f["rows"], rows_per_batch))
         ]
         if new:
             self.spark.createDataFrame(new, SCHEMA).coalesce(1).write.mode("append").parquet(self._path)
