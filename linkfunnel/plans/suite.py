@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkfunnel.plans import audits, reports, retries
 from linkfunnel.plans.facts import connection_facts
-from linkfunnel.sources.events import EventTables
+from linkfunnel.sources.events import CODEC, EventTables
 
 # Reports written by a suite run, in writing order after the fact table.
 SUITE_REPORTS = [
@@ -49,11 +49,11 @@ def run_suite(spark: SparkSession, events: EventTables, out_dir: str) -> DataFra
     typed = {}
     for name, table in events.items():
         place = os.path.join(out_dir, "events", name)
-        table.write.mode("overwrite").parquet(place)
+        table.write.mode("overwrite").options(**CODEC).parquet(place)
         typed[name] = spark.read.parquet(place)
     events = EventTables(**typed)
     paths = {"connection_facts": os.path.join(out_dir, "connection_facts")}
-    connection_facts(events).write.mode("overwrite").parquet(paths["connection_facts"])
+    connection_facts(events).write.mode("overwrite").options(**CODEC).parquet(paths["connection_facts"])
     facts = spark.read.parquet(paths["connection_facts"])
     for name in SUITE_REPORTS:
         paths[name] = os.path.join(out_dir, name)
