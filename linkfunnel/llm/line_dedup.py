@@ -1,12 +1,14 @@
 """Near-duplicate lines, found by an exact set-similarity join, and their removal.
 
 A line's tokens are its distinct 5-word shingles, ordered from rare to common.
-Two lines whose sets have a Jaccard similarity of t share one of their first
-``n - ceil(t * n) + 1`` tokens (prefix filter), have similar sizes (length
-filter), and enough tokens left after the first shared one (positional
-filter). Pairs that pass are compared in full. Tokens are counted over all
-texts, in a table of fixed size whose slots several tokens share; any fixed
-order gives the same result.
+Two similar lines share one of their first few tokens (prefix filter; how many
+is in ``text_prefix_size``), have similar sizes (length filter), and enough
+tokens left after the first shared one (positional filter). A 64-bit parity of
+each set rules out most other pairs: every token that only one of two sets has
+changes one bit. Pairs that pass are compared in full, by their text.
+
+Tokens are counted over all texts, in a table of fixed size whose slots several
+tokens share; any fixed order gives the same result.
 """
 
 from __future__ import annotations
@@ -20,35 +22,48 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkfunnel.llm.membership import numbered, own, split_by_keys, unused
-from linkfunnel.llm.near_duplicates import WIDTH, similar_sets
-from linkfunnel.llm.prefix_filter import SLOT_BITS, may_be_similar, prefix_size, slot, slot_totals
+from linkfunnel.llm.near_duplicates import WIDTH
+from linkfunnel.llm.prefix_filter import SLOT_BITS, may_be_similar, new_shingles, slot, slot_totals, text_prefix_size
 from linkfunnel.llm.storage import settled, stored
 from linkfunnel.llm.tokens import gather
 from linkfunnel.llm.words import Words, chunks, mix, shingles, text_bytes, words
 
 FEW_LINES = 100
-LINE_SCHEMA = "doc_id long, line int, line_set long, size int, prefix array<long>"
+LINE_SCHEMA = "doc_id long, line int, line_set long, size int, parity long, prefix array<long>"
 
 
-def line_sets(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """Row, number in its text, and the distinct shingles (with offsets) of each line that has a word."""
+def line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
+    """Row and number in its text of each line that has a word, and all words with the index of their line."""
     data, offsets = text_bytes(column)
     begins = np.zeros(len(data) + 1, bool)
     begins[1:] = data == 10
     begins[offsets] = True
     start = np.flatnonzero(begins[:-1])
-    row = np.searchsorted(offsets, start, "right") - 1
-    number = np.arange(len(start)) - np.searchsorted(row, row)
     found = words(data, offsets, lower=True)
     line = np.searchsorted(start, found.start, "right") - 1
-    line, h = shingles(Words(line, found.start, found.end, found.hash), WIDTH)
-    order = np.lexsort((h, line))
-    line, h = line[order], h[order]
-    new = np.ones(len(line), bool)
-    new[1:] = (line[1:] != line[:-1]) | (h[1:] != h[:-1])
-    line, h = line[new], h[new]
-    lines, first = np.unique(line, return_index=True)
-    return row[lines], number[lines], h, np.append(first, len(h))
+    new = np.diff(line, prepend=-1) > 0
+    lines = line[new]
+    row = np.searchsorted(offsets, start, "right") - 1
+    number = lines - np.searchsorted(row, row[lines])
+    return row[lines], number, found._replace(row=np.cumsum(new) - 1)
+
+
+def rare_first(line: np.ndarray, h: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Where the distinct shingles of each line are, in order of the rank of their slot and then their hash."""
+    if not len(h):
+        return np.empty(0, np.int64)
+    # Line, rank and as much of the hash as fits are sorted as one integer.
+    bits = int(line[-1]).bit_length()
+    key = (line << 64 - bits if bits else line).astype(np.uint64)
+    key |= rank[slot(h)] << np.uint64(64 - SLOT_BITS - bits)
+    key |= h << np.uint64(SLOT_BITS) >> np.uint64(SLOT_BITS + bits)
+    order = np.argsort(key)
+    key, sorted_h = key[order], h[order]
+    same = key[1:] == key[:-1]
+    if (same & (sorted_h[1:] != sorted_h[:-1])).any():
+        order = np.lexsort((h, rank[slot(h)], line))
+        same = (line[order][1:] == line[order][:-1]) & (h[order][1:] == h[order][:-1])
+    return order[np.append(True, ~same)]
 
 
 def set_keys(h: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -75,22 +90,27 @@ def sign_lines(docs: DataFrame, percent: int) -> DataFrame:
 
     Where a task meets the same set again, it leaves the tokens out.
     """
-    counts = token_counts(docs)
+    rank = np.empty(1 << SLOT_BITS, np.uint64)
+    rank[np.argsort(token_counts(docs), kind="stable")] = np.arange(1 << SLOT_BITS, dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in chunks(batches):
-            row, number, h, offsets = line_sets(batch.column("text"))
+            row, number, found = line_words(batch.column("text"))
+            line, h = shingles(found, WIDTH)
+            order = rare_first(line, h, rank)
+            place = order - np.searchsorted(line, np.arange(len(row)))[line[order]]
+            offsets = np.append(0, np.cumsum(np.bincount(line[order], minlength=len(row))))
+            h = h[order]
             size = np.diff(offsets)
             key = set_keys(h, offsets)
             new = np.zeros(len(key), bool)
             new[np.unique(key, return_index=True)[1]] = True
             new &= np.array([k not in met for k in key.tolist()], bool)
             met.update(key[new].tolist())
-            line = np.repeat(np.arange(len(size)), size)
-            # Hashes are in order already, which settles ties.
-            h = h[np.lexsort((counts[slot(h)], line))]
-            taken = np.where(new, prefix_size(size, percent), 0)
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (h & np.uint64(63)), offsets[:-1]) if len(h) else h
+            leaps = new_shingles(found.row, found.hash, len(row), WIDTH)
+            taken = np.where(new, text_prefix_size(place, offsets, leaps, percent), 0)
             prefix = pa.ListArray.from_arrays(
                 pa.array(np.append(0, np.cumsum(taken)), pa.int32()), pa.array(h[gather(offsets[:-1], taken)].view(np.int64))
             )
@@ -100,9 +120,10 @@ def sign_lines(docs: DataFrame, percent: int) -> DataFrame:
                     pa.array(number, pa.int32()),
                     pa.array(key),
                     pa.array(size, pa.int32()),
+                    pa.array(parity.view(np.int64)),
                     prefix,
                 ],
-                ["doc_id", "line", "line_set", "size", "prefix"],
+                ["doc_id", "line", "line_set", "size", "parity", "prefix"],
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, LINE_SCHEMA)
@@ -130,28 +151,46 @@ def shared_tokens(lines: DataFrame) -> DataFrame:
     return tokens.repartition("token").mapInArrow(meet, "at int, token long, line_set long")
 
 
-def line_shingles(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The shingles of the lines at ``places (line_set, doc_id, line)``, as ``(line_set, shingles)``."""
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            row, _, h, offsets = line_sets(batch.column("text"))
-            raw = h.astype("<u8").tobytes()
-            sets = [raw[8 * a : 8 * b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-            key = batch.column("line_set").take(pa.array(row))
-            found = pa.RecordBatch.from_arrays([key, pa.array(sets, pa.binary())], ["line_set", "shingles"])
-            # Another text with the same id has another line there.
-            yield found.filter(pa.array(set_keys(h, offsets) == key.to_numpy()))
+def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at ``places (line_set, doc_id, line)``, as ``(line_set, text)``.
 
+    Where several texts have one id, their other lines there come along.
+    """
     # Single lines are joined, not whole texts, under one number for text and line.
     number = F.xxhash64("doc_id", "line").alias("doc_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     places = places.select(number, "line_set")
-    texts = split_by_keys(texts.select(number, "text"), places)[0].join(places, "doc_id")
-    return texts.select("line_set", "text").mapInArrow(hashed, "line_set long, shingles binary")
+    return split_by_keys(texts.select(number, "text"), places)[0].join(places, "doc_id").select("line_set", "text")
 
 
-def later_sets(docs: DataFrame, lines: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+def similar_lines(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of token sets with ``100 * intersection >= percent * union``.
+
+    ``left`` and ``right`` are their lines; a line with another token set is passed over.
+    """
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "left"):
+            n = batch.num_rows
+            sides = [shingles(words(*text_bytes(batch.column(x)), lower=True), WIDTH) for x in ("left", "right")]
+            # Rows of the left lines are even, those of the right ones odd.
+            row = np.concatenate([2 * sides[0][0], 2 * sides[1][0] + 1])
+            h = np.concatenate([sides[0][1], sides[1][1]])
+            order = np.lexsort((row, h, row // 2))
+            row, h = row[order], h[order]
+            distinct = np.append(True, (row[1:] != row[:-1]) | (h[1:] != h[:-1]))[: len(h)]
+            row, h = row[distinct], h[distinct]
+            common = np.bincount(row[1:][(row[1:] // 2 == row[:-1] // 2) & (h[1:] == h[:-1])] // 2, minlength=n)
+            union = np.bincount(row // 2, minlength=n) - common
+            order = np.argsort(row, kind="stable")
+            key = set_keys(h[order], np.searchsorted(row[order], np.arange(2 * n + 1)))
+            own = (key[::2] == batch.column("a").to_numpy()) & (key[1::2] == batch.column("b").to_numpy())
+            yield batch.select(["a", "b"]).filter(pa.array(own & (100 * common >= percent * union)))
+
+    return pairs.select("a", "b", "left", "right").mapInArrow(similar, "a long, b long")
+
+
+def later_sets(docs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Token sets (``line_set``) that are similar to another one whose first line comes earlier.
 
     One earlier partner is enough, so each set is first compared with the
@@ -159,23 +198,27 @@ def later_sets(docs: DataFrame, lines: DataFrame, first: DataFrame, percent: int
     compared with all earlier sets that share a token. A large group of near
     copies thus costs about one comparison for each member.
     """
-    members = stored(shared_tokens(lines).join(first.drop("n"), "line_set"), "line-tokens")
-    earliest = members.groupBy("token").agg(F.min(F.struct("first", "line_set", "size", "at")).alias("_")).select("token", "_.*")
-    earlier = (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first")) & may_be_similar(percent)
-    pair = [F.col("a.line_set").alias("a"), F.col("b.line_set").alias("b")]
-    near = stored(members.alias("b").join(earliest.alias("a"), earlier).select(pair).distinct(), "line-pairs")
-    places = stored(members.select("line_set", "first.*").distinct(), "line-places")
-    sets = stored(line_shingles(docs, places), "line-shingles")
+    place = F.struct("doc_id", "line")
+    first = lines.groupBy("line_set").agg(F.min(place).alias("first"), *(F.first(x).alias(x) for x in ("size", "parity")))
+    members = stored(shared_tokens(lines).join(first, "line_set"), "line-tokens")
+    earliest = members.groupBy("token").agg(F.min(F.struct("first", "line_set", "size", "at", "parity")).alias("_")).select("token", "_.*")
+    differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    near = may_be_similar(percent) & ((100 + percent) * differing <= (100 - percent) * (F.col("a.size") + F.col("b.size")))
+    earlier = (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first")) & near
+    pair = [F.col(f"{x}.{y}").alias(z) for x in "ab" for y, z in (("line_set", x), ("first", f"first_{x}"))]
 
     def similar(pairs: DataFrame) -> DataFrame:
-        ends = [split_by_keys(sets.withColumnRenamed("line_set", "doc_id"), pairs.select(F.col(x).alias("doc_id")))[0] for x in "ab"]
-        left, right = (end.select(F.col("doc_id").alias(x), F.col("shingles").alias(y)) for end, x, y in zip(ends, "ab", ("left", "right"), strict=True))
-        found = similar_sets(pairs.join(left, "a").join(right, "b"), percent)
-        return stored(found.select(F.col("b").alias("line_set")).distinct(), "later-lines")
-
-    matched = similar(near)
+        ends = F.explode(F.array(*(F.struct(F.col(x).alias("line_set"), f"first_{x}.doc_id", f"first_{x}.line") for x in "ab")))
+        places = stored(pairs.select(ends.alias("_")).select("_.*").distinct(), "line-places")
+        texts = stored(line_texts(docs, places), "line-texts")
+        left, right = (texts.select(F.col("line_set").alias(x), F.col("text").alias(y)) for x, y in (("a", "left"), ("b", "right")))
+        same = similar_lines(pairs.select("a", "b").join(left, "a").join(right, "b"), percent)
+        return stored(same.select(F.col("b").alias("line_set")).distinct(), "later-lines")
+
+    met = stored(members.alias("b").join(earliest.alias("a"), earlier).select(pair).distinct(), "line-pairs")
+    matched = similar(met)
     alone = members.join(matched, "line_set", "left_anti")
-    rest = alone.alias("b").join(members.alias("a"), earlier).select(pair).distinct().join(near, ["a", "b"], "left_anti")
+    rest = alone.alias("b").join(members.alias("a"), earlier).select(pair).distinct().join(met, ["a", "b"], "left_anti")
     return matched.union(similar(stored(rest, "line-pairs")))
 
 
@@ -187,9 +230,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines without words are never removed.
     """
     lines = stored(sign_lines(docs.where("doc_id is not null"), percent), "lines")
+    later = later_sets(docs, lines, percent).withColumn("later", F.lit(True))
     place = F.struct("doc_id", "line")
-    first = stored(lines.groupBy("line_set").agg(F.min(place).alias("first"), F.first("size").alias("size"), F.count("*").alias("n")), "line-sets")
-    later = later_sets(docs, lines, first, percent).withColumn("later", F.lit(True))
+    # Stored, so that the join below can split the rows of a very frequent line.
+    first = stored(lines.groupBy("line_set").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-sets")
     again = first.join(later, "line_set", "left").where("n > 1 or later")
     found = lines.select("doc_id", "line", "line_set").join(again, "line_set")
     return found.where(F.col("later") | (place != F.col("first"))).select("doc_id", "line").distinct()

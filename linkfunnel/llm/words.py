@@ -66,7 +66,10 @@ def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.n
         first = np.cumsum(length) - length
         inside = np.arange(int(length.sum())) - np.repeat(first, length)
         at = inside + np.repeat(start[i:j], length)
-        out[i:j] = np.add.reduceat(values[data[at]] * weights[inside], first)
+        # All places are in range; "clip" only spares the check.
+        value = values.take(data.take(at, mode="clip"), mode="clip")
+        value *= weights.take(inside, mode="clip")
+        out[i:j] = np.add.reduceat(value, first)
         i = j
     return mix(out)
 
@@ -100,7 +103,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = CH
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """All words of the rows, lower-casing A-Z in their hashes on request."""
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~IS_SPACE[data]
+    solid[1:-1] = ~IS_SPACE.take(data, mode="clip")
     begins = solid[1:-1] & ~solid[:-2]
     ends = solid[1:-1] & ~solid[2:]
     inner = offsets[1:-1]

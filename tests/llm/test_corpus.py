@@ -223,6 +223,30 @@ def test_repeated_lines_match_all_pairs(docs, texts, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_similar_lines_share_one_of_few_tokens(spark):
+    # Made-up lines, each with a word changed, left out or repeated, cut at the end, or with its halves turned.
+    rng = random.Random(12)
+    lines = []
+    for common in [0, 3, 20] * 8:
+        base = prose(rng, 64 - common).split() + ["the"] * (common > 3) + prose(rng, 2).split() * (common // 2)
+        rng.shuffle(base)
+        i = rng.randrange(5, 50)
+        changed = [[*base[:i], "new", *base[i + 1 :]], base[:i] + base[i + 1 :], base[:i] + base[i - 1 :], base[:-6], base[i:] + base[:i]]
+        lines += [" ".join(line) for line in (base, *changed)]
+    signed = line_dedup.sign_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), 80).collect()
+    sets, similar = [word_sets(line) for line in lines], 0
+    for a in signed:
+        for b in signed:
+            left, right = sets[a.doc_id], sets[b.doc_id]
+            if left != right and 100 * len(left & right) >= 80 * len(left | right):
+                similar += 1
+                assert set(a.prefix) & set(b.prefix)
+    assert similar > 100
+    # Without their order of words, lines would need a fifth of their tokens.
+    alone = line_dedup.sign_lines(spark.createDataFrame(list(enumerate(lines[::6])), "doc_id long, text string"), 80).collect()
+    assert sum(len(r.prefix) for r in alone) < 0.5 * sum(r.size // 5 + 1 for r in alone)
+
+
 def test_repeated_lines_with_one_id_for_two_texts(spark):
     rng = random.Random(11)
     line = prose(rng, 40)
