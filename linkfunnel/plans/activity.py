attempt_sessions: order time spans instead of attempts

Symptom: the query shuffled 500 MB to cut 3.3 million attempts into sessions, and read the attempts three times.
Evidence: on 10 times sf0.1, sessions were numbered over every minute of a user, three times over, then joined with separately built institutions and creations.
Fix: gather attempts in spans no longer than the idle gap, which never cross a session. Match creations and number sessions on these spans, then count everything in one grouping.
Effect: at 1 GB of input CPU 1321 -> 638 s, shuffle 5.52 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.33 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 5644 -> 3241 s, shuffle 34.19 -> 19.75 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 1.96 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 1109 -> 789 s, shuffle 5.08 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.31 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 537 -> 604 MB.

@@ -95,63 +95,40 @@ def institution_name_variants(events: EventTables) -> DataFrame:
 def attempt_sessions(selected: DataFrame, created: DataFrame, gap_minutes: int) -> DataFrame:
     """Each user's attempts cut into sessions at idle gaps longer than ``gap_minutes``.
 
-    Session boundaries depend only on the distinct attempt minutes of a
-    user, so the ordered window runs over (user, minute) rows. Institutions
-    per session come from an equi-join on (user, minute), and the creation
-    check is a backward as-of of each creation minute onto session starts.
+    Attempts are first gathered in fixed spans of time no longer than the gap,
+    so all of a user's attempts in one span belong to one session. Only spans
+    are put in order, one row each, however busy the user is. A session led to
+    a creation if one of its spans did, that is if the next creation after the
+    span's first attempt came at most the gap after its last.
     """
-    timed = selected.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    minutes = timed.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("user_id").orderBy("event_time")
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    prev = F.lag("event_time").over(order)
-    starts = minutes.withColumn("new_session", F.when(prev.isNull() | (F.col("event_time") > prev + gap), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "session_no",
-        F.sum("new_session").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
-    )
-    sessions = numbered.groupBy("user_id", "session_no").agg(
-        F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), F.sum("n").cast("long").alias("attempts")
-    )
-    inst = (
-        timed.select("user_id", "event_time", "institution_name")
-        .where(F.col("institution_name").isNotNull())
-        .distinct()
-        .join(numbered.select("user_id", "event_time", "session_no"), ["user_id", "event_time"])
-        .groupBy("user_id", "session_no")
-        .agg(F.count_distinct("institution_name").alias("institutions"))
-    )
-    creations = (
-        created.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-        .select("user_id", "event_time")
-        .distinct()
-    )
+    known = F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
+    # Times are whole minutes, so the first and last of this many minutes are just the gap apart.
+    minute = (F.col("event_time") - F.expr("TIMESTAMP_NTZ '2000-01-01'")).cast("interval minute").cast("long")
+    span = F.floor(minute / max(int(gap_minutes) + 1, 1))
+    timed = selected.where(known).select("user_id", span.alias("span"), "event_time", "institution_name")
+    spans = timed.groupBy("user_id", "span").agg(F.min("event_time").alias("event_time"), F.max("event_time").alias("last_at"))
+    creations = created.where(known).select("user_id", "event_time").distinct()
     placed = asof_match(
-        creations,
-        sessions.select("user_id", F.col("started_at").alias("event_time"), "session_no", "ended_at"),
-        ["user_id"],
-        "event_time",
-        ["session_no", "ended_at"],
-        direction="backward",
-        out="s",
+        spans, creations, ["user_id"], "event_time", [], "forward", "creation", "created_at", carry=["span", "last_at"]
     )
-    hits = (
-        placed.where(F.col("s").isNotNull() & (F.col("event_time") <= F.col("s.ended_at") + gap))
-        .select("user_id", F.col("s.session_no").alias("session_no"))
-        .distinct()
-        .withColumn("created", F.lit(1))
+    order = Window.partitionBy("user_id").orderBy("event_time")
+    idle = F.coalesce(F.col("event_time") > F.lag("last_at").over(order) + gap, F.lit(True))
+    numbered = placed.withColumn("new_session", idle.cast("int")).select(
+        "user_id",
+        "span",
+        F.sum("new_session").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int").alias("session_no"),
+        F.coalesce(F.col("creation.created_at") <= F.col("last_at") + gap, F.lit(False)).cast("int").alias("created"),
     )
     return (
-        sessions.join(inst, ["user_id", "session_no"], "left")
-        .join(hits, ["user_id", "session_no"], "left")
-        .select(
-            "user_id",
-            "session_no",
-            "started_at",
-            "ended_at",
-            "attempts",
-            F.coalesce(F.col("institutions"), F.lit(0)).cast("long").alias("institutions"),
-            F.coalesce(F.col("created"), F.lit(0)).cast("int").alias("created"),
+        timed.join(numbered, ["user_id", "span"])
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_distinct("institution_name").alias("institutions"),
+            F.max("created").alias("created"),
         )
     )
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import event_row, frame
@@ -94,6 +95,38 @@ def test_sessions_on_small_input(spark):
     ]
 
 
+@pytest.mark.parametrize("gap", [0, 7, 30])
+def test_sessions_match_a_walk_through_each_users_attempts(spark, gap):
+    # Made-up attempts and creations, some of them repeated or without a user, time or institution.
+    rng = random.Random(gap)
+    start, limit = dt.datetime(2024, 8, 1, 22), dt.timedelta(minutes=gap)
+
+    def made_up(n, kind):
+        rows = []
+        for i in range(n):
+            at = start + dt.timedelta(minutes=rng.randrange(600))
+            stamp = rng.choice([f"{at.month}/{at.day}/24 {at.hour}:{at.minute:02}"] * 9 + [None, "soon"])
+            rows.append(event_row(f"{kind}{i}", rng.choice(["u1", "u2", "u3", None]), stamp, rng.choice(["Alder", "Birch", None]), "p1", kind))
+        return rows + rows[:5]
+
+    ev = from_frames(frame(spark, made_up(90, "connect")), frame(spark, made_up(40, "created")), frame(spark, []))
+    known = "user_id is not null and event_time is not null"
+    tried, born = ([(r.user_id, r.event_time, r.institution_name) for r in table.where(known).collect()] for table in (ev.selected, ev.created))
+    want = []
+    for user in sorted({t[0] for t in tried}):
+        sessions = []
+        for _, at, name in sorted((t for t in tried if t[0] == user), key=lambda t: t[1]):
+            if not sessions or at > sessions[-1][-1][0] + limit:
+                sessions.append([])
+            sessions[-1].append((at, name))
+        for no, own in enumerate(sessions, 1):
+            first, last = own[0][0], own[-1][0]
+            created = any(u == user and first < at <= last + limit for u, at, _ in born)
+            want.append((user, no, first, last, len(own), len({name for _, name in own} - {None}), int(created)))
+    got = activity.attempt_sessions(ev.selected, ev.created, gap).orderBy("user_id", "session_no").collect()
+    assert [tuple(r) for r in got] == want
+
+
 def test_input_order_and_partitions_do_not_matter(spark):
     from fixtures import golden_events
     from linkfunnel.plans import facts

@@ -52,3 +52,8 @@ def test_orphan_audit_reads_each_use_of_a_table_once(spark, data_root):
     plan = _plan(orphan_audit(read_events(spark, os.path.join(data_root, "sf0.001"))))
     # Attempts; creations as rows and as predecessors; drops.
     assert plan.count("FileScan parquet") == 4
+
+
+def test_sessions_read_attempts_once_to_order_and_once_to_count(spark, data_root):
+    plan = _plan(jobs.attempt_sessions(spark, os.path.join(data_root, "sf0.001")))
+    assert sum("FileScan parquet" in line and "selected_events" in line for line in plan.splitlines()) == 2
