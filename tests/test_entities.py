@@ -111,6 +111,17 @@ def test_names_are_joined_without_broadcasts(spark, listings):
         profiles.unpersist()
 
 
+def test_keys_of_names_are_shuffled_once_for_both_sides(spark, listings):
+    profiles = core_profiles(named_listings(listings)).cache()
+    try:
+        found = candidates(profiles, 50)
+        found.collect()
+        final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("xxhash64(key") == 1
+    finally:
+        profiles.unpersist()
+
+
 def test_untried_providers_joins_names_without_broadcasts(spark, listings):
     # Made-up events and facts without rows: only the plan counts.
     events = EventTables(*[spark.createDataFrame([], "institution_name string, data_provider string")] * 3)

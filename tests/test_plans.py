@@ -57,3 +57,8 @@ def test_orphan_audit_reads_each_use_of_a_table_once(spark, data_root):
 def test_sessions_read_attempts_once_to_order_and_once_to_count(spark, data_root):
     plan = _plan(jobs.attempt_sessions(spark, os.path.join(data_root, "sf0.001")))
     assert sum("FileScan parquet" in line and "selected_events" in line for line in plan.splitlines()) == 2
+
+
+def test_untried_providers_read_the_events_once(spark, data_root):
+    # What is counted of the events is stored, so the plan of the result starts from the counts.
+    assert "selected_events" not in _plan(jobs.untried_providers(spark, os.path.join(data_root, "sf0.001")))
